@@ -45,17 +45,19 @@ def write_delimited(df: DataFrame, path: str, cols: _Cols, sep: str = ",",
        .write.mode(mode).option("lineSep", line_sep).text(path))
 
 
-def write_partitioned(df: DataFrame, path: str, by: str, cols: _Cols,
+def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str], cols: _Cols,
                       sort_by: _Cols = (), sep: str = "\t",
                       mode: str = "errorifexists") -> None:
     """One output folder per value of ``by`` (``<by>=<value>/``), lines sorted inside it.
 
-    Rows are range-partitioned on (by, *sort_by) rather than hashed on ``by``, so a key
+    Rows are range-partitioned on (*by, *sort_by) rather than hashed on ``by``, so a key
     that holds a large share of the rows is spread over several tasks; its folder then
     holds several part files whose name order is the sorted order.
     """
-    order = [F.col(by), *[F.col(c) if isinstance(c, str) else c for c in sort_by]]
+    keys = [by] if isinstance(by, str) else list(by)
+    order = [*[F.col(k) for k in keys],
+             *[F.col(c) if isinstance(c, str) else c for c in sort_by]]
     lines = (df.repartitionByRange(*order)
                .sortWithinPartitions(*order)
-               .select(text_line(*cols, sep=sep).alias("value"), F.col(by)))
-    lines.write.mode(mode).partitionBy(by).text(path)
+               .select(text_line(*cols, sep=sep).alias("value"), *[F.col(k) for k in keys]))
+    lines.write.mode(mode).partitionBy(*keys).text(path)
