@@ -36,9 +36,9 @@ TXN_FIELDS = ["txn_id", "txn_date", "cust_id", "amount", "category", "product",
               "city", "state", "payment"]
 
 # DuckDB spellings of the validity rules, shared by the reference SQL below.
-_VALID_AMOUNT = r"regexp_full_match(amount, '-?[0-9]+(\.[0-9]{1,2})?')"
-_AMOUNT = f"CASE WHEN {_VALID_AMOUNT} THEN CAST(amount AS DECIMAL(18,2)) END"
-_DATE = ("CASE WHEN regexp_full_match(txn_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}') "
+VALID_AMOUNT_SQL = r"regexp_full_match(amount, '-?[0-9]+(\.[0-9]{1,2})?')"
+AMOUNT_SQL = f"CASE WHEN {VALID_AMOUNT_SQL} THEN CAST(amount AS DECIMAL(18,2)) END"
+DATE_SQL = ("CASE WHEN regexp_full_match(txn_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}') "
          "THEN CAST(try_strptime(txn_date, '%m-%d-%Y') AS DATE) END")
 
 
@@ -54,7 +54,7 @@ def customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CUSTOMER_TOTALS_SQL = f"""
 WITH c AS (SELECT cust_id, max(first_name) AS name FROM cust_details GROUP BY cust_id),
-     t AS (SELECT cust_id, count(*) AS n, sum({_AMOUNT}) AS s
+     t AS (SELECT cust_id, count(*) AS n, sum({AMOUNT_SQL}) AS s
            FROM txn_details WHERE cust_id IS NOT NULL GROUP BY cust_id)
 SELECT cust_id, coalesce(name, '') AS name, CAST(coalesce(n, 0) AS BIGINT) AS txn_count,
        CAST(coalesce(s, 0) AS DECIMAL(18,2)) AS total
@@ -87,8 +87,8 @@ def _sum_money(col: str = "_amount"):
 
 SPEND_BY_CATEGORY_SQL = f"""
 SELECT category, CAST(count(*) AS BIGINT) AS txn_count,
-       CAST(count(*) FILTER (WHERE {_VALID_AMOUNT}) AS BIGINT) AS valid_count,
-       CAST(coalesce(sum({_AMOUNT}), 0) AS DECIMAL(18,2)) AS total
+       CAST(count(*) FILTER (WHERE {VALID_AMOUNT_SQL}) AS BIGINT) AS valid_count,
+       CAST(coalesce(sum({AMOUNT_SQL}), 0) AS DECIMAL(18,2)) AS total
 FROM txn_details GROUP BY category
 """
 
@@ -106,7 +106,7 @@ def spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 MONTHLY_SPEND_SQL = f"""
 SELECT strftime(d, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS txn_count,
        CAST(sum(a) AS DECIMAL(18,2)) AS total
-FROM (SELECT {_DATE} AS d, {_AMOUNT} AS a FROM txn_details)
+FROM (SELECT {DATE_SQL} AS d, {AMOUNT_SQL} AS a FROM txn_details)
 WHERE d IS NOT NULL AND a IS NOT NULL GROUP BY 1
 """
 
@@ -122,7 +122,7 @@ def monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPEND_BY_STATE_CITY_SQL = f"""
 SELECT state, rtrim(city, ' ') AS city, CAST(count(*) AS BIGINT) AS txn_count,
-       CAST(coalesce(sum({_AMOUNT}), 0) AS DECIMAL(18,2)) AS total
+       CAST(coalesce(sum({AMOUNT_SQL}), 0) AS DECIMAL(18,2)) AS total
 FROM txn_details GROUP BY 1, 2
 """
 
@@ -138,8 +138,8 @@ def spend_by_state_city(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_CUSTOMERS_BY_SPEND_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY total DESC, cust_id) AS INTEGER) AS position,
        cust_id, total
-FROM (SELECT cust_id, CAST(sum({_AMOUNT}) AS DECIMAL(18,2)) AS total FROM txn_details
-      WHERE cust_id IS NOT NULL AND {_VALID_AMOUNT} GROUP BY cust_id)
+FROM (SELECT cust_id, CAST(sum({AMOUNT_SQL}) AS DECIMAL(18,2)) AS total FROM txn_details
+      WHERE cust_id IS NOT NULL AND {VALID_AMOUNT_SQL} GROUP BY cust_id)
 ORDER BY total DESC, cust_id LIMIT 10
 """
 
@@ -158,7 +158,7 @@ def top_customers_by_spend(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 CUSTOMER_SPEND_BY_PROFESSION_SQL = f"""
 WITH c AS (SELECT cust_id, max(profession) AS profession FROM cust_details GROUP BY cust_id),
-     t AS (SELECT cust_id, count(*) AS n, sum({_AMOUNT}) AS s FROM txn_details
+     t AS (SELECT cust_id, count(*) AS n, sum({AMOUNT_SQL}) AS s FROM txn_details
            WHERE cust_id IS NOT NULL GROUP BY cust_id)
 SELECT profession, CAST(count(*) AS BIGINT) AS buyers, CAST(sum(n) AS BIGINT) AS txn_count,
        CAST(coalesce(sum(s), 0) AS DECIMAL(18,2)) AS total
@@ -287,7 +287,7 @@ SELECT strftime(d, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS rows,
            AS late_rows,
        CAST(max(floor(epoch(ingested_at - CAST(d AS TIMESTAMP)) / 3600)) AS BIGINT)
            AS max_delay_hours
-FROM (SELECT {_DATE} AS d, ingested_at FROM txn_details) WHERE d IS NOT NULL GROUP BY 1
+FROM (SELECT {DATE_SQL} AS d, ingested_at FROM txn_details) WHERE d IS NOT NULL GROUP BY 1
 """
 
 
@@ -312,9 +312,9 @@ def late_txn_counts(spark: SparkSession, data_dir: str, late_after_days: int = 7
 TXN_VALIDATION_SQL = f"""
 SELECT txn_id, ingested_at,
        CASE WHEN txn_id IS NULL THEN 'missing_id'
-            WHEN ({_DATE}) IS NULL THEN 'bad_date'
+            WHEN ({DATE_SQL}) IS NULL THEN 'bad_date'
             WHEN cust_id IS NULL OR NOT regexp_full_match(cust_id, '[0-9]+') THEN 'bad_customer'
-            WHEN amount IS NULL OR NOT {_VALID_AMOUNT} THEN 'bad_amount'
+            WHEN amount IS NULL OR NOT {VALID_AMOUNT_SQL} THEN 'bad_amount'
        END AS reason
 FROM txn_details
 """
@@ -352,13 +352,13 @@ def txn_validation_job(spark: SparkSession, data_dir: str,
 
 
 TXN_CSV_LOAD_SQL = f"""
-SELECT nullif(txn_id, '') AS txn_id, {_DATE.replace('txn_date', "nullif(txn_date, '')")} AS purchase_date,
+SELECT nullif(txn_id, '') AS txn_id, {DATE_SQL.replace('txn_date', "nullif(txn_date, '')")} AS purchase_date,
        nullif(cust_id, '') AS cust_id,
-       {_AMOUNT.replace('amount', "nullif(amount, '')")} AS amount,
+       {AMOUNT_SQL.replace('amount', "nullif(amount, '')")} AS amount,
        nullif(category, '') AS category, nullif(product, '') AS product,
        nullif(city, '') AS city, nullif(state, '') AS state, nullif(payment, '') AS payment,
-       (coalesce(txn_date, '') = '' OR {_DATE} IS NOT NULL)
-         AND (coalesce(amount, '') = '' OR {_VALID_AMOUNT}) AS ok
+       (coalesce(txn_date, '') = '' OR {DATE_SQL} IS NOT NULL)
+         AND (coalesce(amount, '') = '' OR {VALID_AMOUNT_SQL}) AS ok
 FROM txn_details
 WHERE len(string_split(concat_ws(',', coalesce(txn_id, ''), coalesce(txn_date, ''),
           coalesce(cust_id, ''), coalesce(amount, ''), coalesce(category, ''),
@@ -402,3 +402,69 @@ def txn_csv_load(spark: SparkSession, data_dir: str, output: str | None = None)
     rows, rejected = load_txn_csv(spark, f"{out}/csv")
     rejected.write.mode("overwrite").text(f"{out}/quarantine")
     return rows
+
+
+# --- idempotent daily merges into a stored totals table --------------------------------
+
+DAILY_TOTALS_MERGE_SQL = f"""
+SELECT cust_id, CAST(count(*) AS BIGINT) AS txn_count,
+       CAST(coalesce(sum({AMOUNT_SQL}), 0) AS DECIMAL(18,2)) AS total
+FROM txn_details WHERE cust_id IS NOT NULL GROUP BY cust_id
+"""
+
+
+def _day_number(ts):
+    """yyyyMMdd of a timestamp as a number: the version label of its ingestion day."""
+    return F.date_format(ts, "yyyyMMdd").cast("long")
+
+
+def totals_table(spark: SparkSession, path: str):
+    from recordflow.operators.keyed_table import KeyedTable
+    return KeyedTable(spark, path, keys=["cust_id"], values=["txn_count", "total"],
+                      combine="sum")
+
+
+def merge_days(spark: SparkSession, txn: DataFrame, store, days: list[int] | None = None) -> int:
+    """Merge the purchases of the given ingestion days (yyyyMMdd; all days present when
+    None) into ``store``, skipping days it has already merged, and commit the days
+    merged. Returns the number of days merged by this call."""
+    rows = (txn.filter(F.col("cust_id").isNotNull())
+               .withColumn("_day", _day_number("ingested_at")))
+    if days is not None:
+        rows = rows.filter(F.col("_day").isin([int(d) for d in days]))
+    # One row per merged day: bounded by the calendar, so it is safe to broadcast.
+    done = store.merged_labels().withColumnRenamed("label", "_day")
+    todo = rows.join(F.broadcast(done), "_day", "left_anti")
+    # The days of one run: at most one per calendar day, collected to commit them.
+    new_days = [r[0] for r in todo.select("_day").distinct().collect()]
+    if not new_days:
+        return 0
+    deltas = (todo.select("cust_id", amount_value("amount").alias("_amount"))
+                  .groupBy("cust_id")
+                  .agg(F.count(F.lit(1)).alias("txn_count"),
+                       F.coalesce(F.sum("_amount"), F.lit(0)).cast(MONEY).alias("total")))
+    store.merge(deltas, store.next_version(), labels=new_days)
+    return len(new_days)
+
+
+def merge_day(spark: SparkSession, txn: DataFrame, store, day: int) -> int:
+    """Merge one ingestion day (yyyyMMdd); a day already merged is skipped."""
+    return merge_days(spark, txn, store, [day])
+
+
+def daily_totals_merge(spark: SparkSession, data_dir: str, table: str | None = None,
+                       days: list[int] | None = None) -> DataFrame:
+    """Merge each ingestion day's purchases into a stored per-customer totals table and
+    return the table: (cust_id, txn_count, total)."""
+    store = totals_table(spark, output_dir(spark, "daily_totals", table))
+    merge_days(spark, txns(spark, data_dir), store, days)
+    result = store.read()
+    return result.select("cust_id", F.col("txn_count").cast("long").alias("txn_count"),
+                         F.col("total").cast(MONEY).alias("total"))
+
+
+def approx_customers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct buyers per state (HLL++, 1% standard error)."""
+    from recordflow.operators.sketches import approx_distinct_by
+    rows = txns(spark, data_dir).filter(F.col("state").isNotNull() & F.col("cust_id").isNotNull())
+    return approx_distinct_by(rows, ["state"], "cust_id", "customers", rsd=0.01)
