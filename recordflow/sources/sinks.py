@@ -47,17 +47,20 @@ def write_delimited(df: DataFrame, path: str, cols: _Cols, sep: str = ",",
 
 def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str], cols: _Cols,
                       sort_by: _Cols = (), sep: str = "\t",
-                      mode: str = "errorifexists") -> None:
+                      mode: str = "errorifexists", partitions: int | None = None) -> None:
     """One output folder per value of ``by`` (``<by>=<value>/``), lines sorted inside it.
 
     Rows are range-partitioned on (*by, *sort_by) rather than hashed on ``by``, so a key
     that holds a large share of the rows is spread over several tasks; its folder then
-    holds several part files whose name order is the sorted order.
+    holds several part files whose name order is the sorted order. The number of write
+    tasks is fixed (default: the cluster's default parallelism) so that adaptive
+    execution does not fold a job with many small outputs into a few tasks.
     """
     keys = [by] if isinstance(by, str) else list(by)
     order = [*[F.col(k) for k in keys],
              *[F.col(c) if isinstance(c, str) else c for c in sort_by]]
-    lines = (df.repartitionByRange(*order)
+    tasks = partitions or df.sparkSession.sparkContext.defaultParallelism
+    lines = (df.repartitionByRange(tasks, *order)
                .sortWithinPartitions(*order)
                .select(text_line(*cols, sep=sep).alias("value"), *[F.col(k) for k in keys]))
     lines.write.mode(mode).partitionBy(*keys).text(path)
