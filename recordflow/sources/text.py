@@ -23,10 +23,16 @@ def _as_list(paths: _Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def scan_lines(spark: SparkSession, paths: _Paths) -> DataFrame:
+def _reader(spark: SparkSession, recursive: bool):
+    reader = spark.read
+    return reader.option("recursiveFileLookup", "true") if recursive else reader
+
+
+def scan_lines(spark: SparkSession, paths: _Paths, recursive: bool = False) -> DataFrame:
     """One row (``value``) per line. LF, CR LF and lone CR end a line and are removed;
-    empty lines and an unterminated last line are kept."""
-    return spark.read.text(_as_list(paths))
+    empty lines and an unterminated last line are kept. ``recursive`` reads every file
+    below the given folders (without reading folder names as columns)."""
+    return _reader(spark, recursive).text(_as_list(paths))
 
 
 def parse_delimited(df: DataFrame, schema: StructType, sep: str = ",",
@@ -41,9 +47,9 @@ def parse_delimited(df: DataFrame, schema: StructType, sep: str = ",",
 
 
 def scan_delimited(spark: SparkSession, paths: _Paths, schema: StructType,
-                   sep: str = ",") -> DataFrame:
+                   sep: str = ",", recursive: bool = False) -> DataFrame:
     """Headerless delimited text files with fields typed by position."""
-    return parse_delimited(scan_lines(spark, paths), schema, sep)
+    return parse_delimited(scan_lines(spark, paths, recursive), schema, sep)
 
 
 def parse_key_value(df: DataFrame, sep: str = "\t", col: str = "value",
@@ -55,19 +61,22 @@ def parse_key_value(df: DataFrame, sep: str = "\t", col: str = "value",
     return df.select(*keep, head.alias(key), tail.alias(value))
 
 
-def scan_key_value(spark: SparkSession, paths: _Paths, sep: str = "\t") -> DataFrame:
-    return parse_key_value(scan_lines(spark, paths), sep)
+def scan_key_value(spark: SparkSession, paths: _Paths, sep: str = "\t",
+                   recursive: bool = False) -> DataFrame:
+    """(key, value) lines split at the first ``sep``."""
+    return parse_key_value(scan_lines(spark, paths, recursive), sep)
 
 
-def scan_whole_files(spark: SparkSession, paths: _Paths) -> DataFrame:
+def scan_whole_files(spark: SparkSession, paths: _Paths, recursive: bool = False) -> DataFrame:
     """Each file as one undivided record: (file, content). A file must fit in one row;
     use :func:`scan_lines` for large files."""
-    return (spark.read.text(_as_list(paths), wholetext=True)
+    return (_reader(spark, recursive).text(_as_list(paths), wholetext=True)
             .select(F.col("_metadata.file_path").alias("file"),
                     F.col("value").alias("content")))
 
 
-def scan_lines_with_offsets(spark: SparkSession, paths: _Paths) -> DataFrame:
+def scan_lines_with_offsets(spark: SparkSession, paths: _Paths,
+                            recursive: bool = False) -> DataFrame:
     """Each line with the byte offset where it starts in its file, as line readers
     report positions: (file, line_no, offset, value).
 
@@ -77,7 +86,7 @@ def scan_lines_with_offsets(spark: SparkSession, paths: _Paths) -> DataFrame:
     by their start. Offsets are then running sums per split plus the totals of the
     file's earlier splits, so no task ever holds a whole file.
     """
-    raw = (spark.read.option("lineSep", "\n").text(_as_list(paths))
+    raw = (_reader(spark, recursive).option("lineSep", "\n").text(_as_list(paths))
            .select(F.col("_metadata.file_path").alias("file"),
                    F.col("_metadata.file_block_start").alias("_split"),
                    F.monotonically_increasing_id().alias("_seq"),
