@@ -44,14 +44,16 @@ def top_k_distinct(df: DataFrame, by: str, values: Sequence[str], k: int = 10,
                    ascending_output: bool = True) -> DataFrame:
     """One whole row for each of the k greatest distinct ``by`` values.
 
-    Rows are first reduced to one per value (the smallest ``values`` struct, so the
-    choice is deterministic), with a partial aggregate before the shuffle; the top k
-    of those are then taken and returned in ascending (or descending) order.
+    The k values are found first (a hash aggregate of the distinct values, then a
+    top-k); only rows holding one of them - k values, broadcast - are then reduced to
+    one row per value, the smallest ``values`` struct, so the choice is deterministic.
+    The output is in ascending (or descending) ``by`` order.
     """
-    one_per_value = (df.filter(F.col(by).isNotNull())
-                       .groupBy(by).agg(F.min(F.struct(*values)).alias("_row")))
-    top = one_per_value.orderBy(F.desc(by)).limit(k)
-    out = top.select(by, *[F.col(f"_row.{c}").alias(c) for c in values])
+    present = df.filter(F.col(by).isNotNull())
+    top_values = present.select(by).distinct().orderBy(F.desc(by)).limit(k)
+    rows = present.join(F.broadcast(top_values), by, "left_semi")
+    one_per_value = rows.groupBy(by).agg(F.min(F.struct(*values)).alias("_row"))
+    out = one_per_value.select(by, *[F.col(f"_row.{c}").alias(c) for c in values])
     return out.orderBy(F.asc(by) if ascending_output else F.desc(by))
 
 

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import java_split, split_first
-from recordflow.operators.aggregates import count_by_field, count_by_route, counters_observation
+from recordflow.operators.aggregates import (
+    conditional_counters,
+    count_by_field,
+    count_by_route,
+    counters_observation,
+)
 from recordflow.operators.filters import (
     drop_empty_lines,
     drop_malformed,
@@ -125,13 +130,15 @@ def game_route_job(spark: SparkSession, data_dir: str, output: str | None = None
     """Rows per (bucket, game) with first-match routing rules; malformed lines are
     skipped and counted; each bucket is written as its own output."""
     out = output_dir(spark, "game_route", output)
-    lines, obs = counters_observation(game_lines(spark, data_dir), "game_route",
-                                      malformed=F.size(_fields()) < 3)
-    counts = count_by_route(parse_game_lines(lines), "game", game_rules(), 2)
+    lines = game_lines(spark, data_dir)
+    counts = (count_by_route(parse_game_lines(lines), "game", game_rules(), 2)
+              .select(F.col("bucket").cast("int"), "game", "count"))
     write_partitioned(counts, f"{out}/buckets", "bucket", ["game", "count"], sort_by=["game"])
-    report_counters(spark, f"{out}/counters", obs.get)
-    return (count_by_route(parse_game_lines(game_lines(spark, data_dir)), "game", game_rules(), 2)
-            .select(F.col("bucket").cast("int"), "game", "count"))
+    # An exact aggregate, not an observation: these counts sit before a shuffle, where
+    # a recomputed stage would count twice.
+    malformed = conditional_counters(lines, malformed=F.size(_fields()) < 3).first().asDict()
+    report_counters(spark, f"{out}/counters", malformed)
+    return counts
 
 
 # --- name pairs --------------------------------------------------------------------------

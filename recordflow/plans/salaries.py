@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.aggregates import conditional_counters, count_by_field, counters_observation
-from recordflow.operators.filters import filter_above_threshold, filter_equals
+from recordflow.operators.aggregates import conditional_counters, count_by_field, filter_with_counters
+from recordflow.operators.filters import filter_above_threshold, filter_equals, project_fields
 from recordflow.operators.ordering import top_k_distinct, top_k_per_group, top_k_rows, with_position
 from recordflow.operators.routing import route_by_range
 from recordflow.operators.sketches import approx_quantiles_by
@@ -30,7 +30,7 @@ def country_salary_job(spark: SparkSession, data_dir: str,
                        output: str | None = None) -> DataFrame:
     """Every row projected to (country, salary), written as 'country<TAB>salary' lines
     sorted by country (NULL as an empty field)."""
-    rows = salaries(spark, data_dir).select("country", "salary")
+    rows = project_fields(salaries(spark, data_dir), country="country", salary="salary")
     write_text(rows, output_dir(spark, "country_salary", output), ["country", "salary"],
                sort_by=["country"])
     return rows
@@ -94,12 +94,11 @@ def zero_experience_job(spark: SparkSession, data_dir: str,
     """(country, salary) of rows with zero experience, written as text lines; the
     counters zero_experience and salary_over_50000 come from the same pass."""
     out = output_dir(spark, "zero_experience", output)
-    observed, obs = counters_observation(
-        salaries(spark, data_dir), "salary_counters",
-        zero_experience=F.col("experience") == 0,
-        salary_over_50000=F.col("salary") > 50000)
-    kept = filter_equals(observed, "experience", 0.0).select("country", "salary")
-    write_text(kept, f"{out}/rows", ["country", "salary"])
+    zero = F.col("experience") == 0
+    kept, obs = filter_with_counters(salaries(spark, data_dir), zero, "salary_counters",
+                                     zero_experience=zero,
+                                     salary_over_50000=F.col("salary") > 50000)
+    write_text(kept.select("country", "salary"), f"{out}/rows", ["country", "salary"])
     report_counters(spark, f"{out}/counters", obs.get)
     return filter_equals(salaries(spark, data_dir), "experience", 0.0).select("country", "salary")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.text import text_line
 from recordflow.operators.aggregates import latest_per_key
+from recordflow.operators.filters import project_concat
 from recordflow.operators.joins import broadcast_join, merge_by_key
 from recordflow.operators.keyed_table import KeyedTable
 from recordflow.operators.unions import union_inputs
@@ -101,8 +102,8 @@ SELECT emp_id, coalesce(grade, '') AS value FROM staff_grades
 def staff_union_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Staff and grades, each read with its own schema, as (emp_id, value) pairs with
     every row kept, written as 'emp_id<TAB>value' lines sorted by emp_id."""
-    people = staff(spark, data_dir).select("emp_id", text_line("name", "role", sep=" ").alias("value"))
-    marks = grades(spark, data_dir).select("emp_id", F.coalesce("grade", F.lit("")).alias("value"))
+    people = project_concat(staff(spark, data_dir), "emp_id", ["name", "role"], sep=" ")
+    marks = project_concat(grades(spark, data_dir), "emp_id", ["grade"], sep=" ")
     rows = union_inputs(people, marks)
     write_text(rows, output_dir(spark, "staff_union", output), ["emp_id", "value"],
                sort_by=["emp_id"])
