@@ -2,6 +2,6 @@
 
 Each job function takes ``(spark, data_dir)`` - the folder holding ``<table>.parquet``
 inputs - plus optional parameters and output paths, runs any writes it is meant to do,
-and returns its result as a DataFrame. Reference SQL for a job, where its result can be
+and returns its result as a DataFrame. SQL stating a job's result, where its result can be
 stated in SQL, sits beside it as a module constant ending in ``_SQL``.
 """

@@ -35,7 +35,7 @@ CUST_SCHEMA = (
 TXN_FIELDS = ["txn_id", "txn_date", "cust_id", "amount", "category", "product",
               "city", "state", "payment"]
 
-# DuckDB spellings of the validity rules, shared by the reference SQL below.
+# DuckDB spellings of the validity rules, shared by the result SQL below.
 VALID_AMOUNT_SQL = r"regexp_full_match(amount, '-?[0-9]+(\.[0-9]{1,2})?')"
 AMOUNT_SQL = f"CASE WHEN {VALID_AMOUNT_SQL} THEN CAST(amount AS DECIMAL(18,2)) END"
 DATE_SQL = ("CASE WHEN regexp_full_match(txn_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}') "

@@ -9,7 +9,7 @@ from recordflow.operators.aggregates import total_word_count, word_count
 from recordflow.operators.sketches import heavy_hitters
 from recordflow.operators.stats import least_squares_by
 from recordflow.plans import plays, salaries, texts, transactions
-from tests.oracle import duck_rows
+from tests.sql_check import duck_rows
 
 
 def within(estimate, exact, rel=0.05):
