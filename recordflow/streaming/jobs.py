@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.values import MONEY, amount_value, purchase_date
 from recordflow.operators.aggregates import word_count
-from recordflow.plans.common import output_dir
+from recordflow.plans.common import output_dir, report_counters
 from recordflow.plans.contacts import CONTACT_FILTER_SQL, CONTACT_SCHEMA, wanted_pairs
 from recordflow.plans.plays import PLAYS_SCHEMA, TRACK_SHARES_SQL, track_shares
 from recordflow.plans.texts import TEXT_SCHEMA, WORD_COUNT_SQL
@@ -99,6 +99,7 @@ def daily_track_shares_stream(spark: SparkSession, data_dir: str, state: str | N
                .agg(F.count(F.lit(1)).alias("shares")))
     table = run_to_keyed_table(counted, root, ["_window", "play_day", "track"], ["shares"],
                                "daily_track_shares")
+    report_counters(spark, f"{root}/counters", {"late": late_plays(spark, root).count()})
     return (table.read().groupBy("play_day", "track")
             .agg(F.sum("shares").cast("long").alias("shares")))
 
@@ -155,6 +156,7 @@ def streaming_daily_spend(spark: SparkSession, data_dir: str, state: str | None
              .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("_amount").alias("total")))
     table = run_to_keyed_table(daily, root, ["_window", "purchase_date"], ["txn_count", "total"],
                                "daily_spend")
+    report_counters(spark, f"{root}/counters", {"late": spark.read.parquet(f"{root}/late").count()})
     return (table.read().groupBy("purchase_date")
             .agg(F.sum("txn_count").cast("long").alias("txn_count"),
                  F.sum("total").cast(MONEY).alias("total")))

@@ -211,3 +211,27 @@ def test_unions_keep_every_row(spark):
     assert union_inputs(a, b).count() == 3
     tagged = union_tagged(left=a, right=b)
     assert sorted(rows(tagged, "source")) == [("left",), ("left",), ("right",)]
+
+
+def test_salted_join_spreads_a_hot_key_without_broadcast(spark):
+    # Made-up purchases: one buyer holds a third of all rows.
+    facts = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"),
+        F.col("id").alias("v"))
+    dims = spark.range(3000).select(F.col("id").cast("string").alias("k"), F.lit("d").alias("name")) \
+        .unionByName(spark.createDataFrame([("hot", "H")], "k string, name string"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Small test data would otherwise be folded into one partition after the shuffle.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = skew_join(facts, dims, "k", salts=8)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "_salt" in plan and "SortMergeJoin" in plan
+        spread = (joined.filter(F.col("k") == "hot")
+                  .select(F.spark_partition_id().alias("p")).distinct().count())
+        assert spread > 1
+        assert joined.count() == facts.join(dims, "k").count() == 3000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
