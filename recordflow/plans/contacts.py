@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recordflow.operators.aggregates import count_by_field
 from recordflow.operators.filters import filter_key_ignore_case
 from recordflow.operators.positions import running_offsets
-from recordflow.plans.common import output_dir
+from recordflow.plans.common import materialise, output_dir
 from recordflow.sources.sequence import scan_sequence_file, write_sequence_file
 from recordflow.sources.sinks import overwrite_output, write_partitioned, write_text
 from recordflow.sources.tables import read_table
@@ -101,7 +101,7 @@ def contact_batch_job(spark: SparkSession, data_dir: str, n: int = 3,
                       output: str | None = None) -> DataFrame:
     """Batches of ``n`` lines per contact file, one output per (file, batch) holding
     'offset<TAB>value' lines in order."""
-    batches = contact_batches(contact_lines(spark, data_dir), n)
+    batches = materialise(contact_batches(contact_lines(spark, data_dir), n))
     write_partitioned(batches, output_dir(spark, "contact_batch", output), ["file", "batch"],
                       ["offset", "value"], sort_by=["offset"])
     return batches

@@ -19,7 +19,7 @@ from recordflow.operators.filters import (
     filter_by_parameter,
 )
 from recordflow.operators.ordering import ordered_groups, secondary_sort
-from recordflow.plans.common import output_dir, report_counters
+from recordflow.plans.common import materialise, output_dir, report_counters
 from recordflow.sources.sinks import write_partitioned, write_text
 from recordflow.sources.tables import read_table
 
@@ -131,8 +131,8 @@ def game_route_job(spark: SparkSession, data_dir: str, output: str | None = None
     skipped and counted; each bucket is written as its own output."""
     out = output_dir(spark, "game_route", output)
     lines = game_lines(spark, data_dir)
-    counts = (count_by_route(parse_game_lines(lines), "game", game_rules(), 2)
-              .select(F.col("bucket").cast("int"), "game", "count"))
+    counts = materialise(count_by_route(parse_game_lines(lines), "game", game_rules(), 2)
+                         .select(F.col("bucket").cast("int"), "game", "count"))
     write_partitioned(counts, f"{out}/buckets", "bucket", ["game", "count"], sort_by=["game"])
     # An exact aggregate, not an observation: these counts sit before a shuffle, where
     # a recomputed stage would count twice.
@@ -153,7 +153,7 @@ def name_target_count_job(spark: SparkSession, data_dir: str,
     """Rows per target (the in-degree of each name), written as 'target<TAB>count'
     lines sorted by target."""
     pairs = read_table(spark, data_dir, "name_pairs", "source string, target string")
-    counts = count_by_field(pairs.select("target"), "target")
+    counts = materialise(count_by_field(pairs.select("target"), "target"))
     write_text(counts, output_dir(spark, "name_target_count", output), ["target", "count"],
                sort_by=["target"])
     return counts

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.aggregates import count_flagged_by_key
 from recordflow.operators.sketches import approx_distinct_by
-from recordflow.plans.common import output_dir
+from recordflow.plans.common import materialise, output_dir
 from recordflow.sources.sinks import write_text
 from recordflow.sources.tables import read_table
 
@@ -32,7 +32,7 @@ def track_shares(rows: DataFrame) -> DataFrame:
 
 def track_shares_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shares per track, written as 'track<TAB>shares' lines sorted by track."""
-    shares = track_shares(plays(spark, data_dir))
+    shares = materialise(track_shares(plays(spark, data_dir)))
     write_text(shares, output_dir(spark, "track_shares", output), ["track", "shares"],
                sort_by=["track"])
     return shares

@@ -20,7 +20,7 @@ from recordflow.operators.aggregates import (
 from recordflow.operators.filters import drop_empty_lines
 from recordflow.operators.positions import running_offsets
 from recordflow.operators.sketches import approx_distinct_by, heavy_hitters
-from recordflow.plans.common import output_dir
+from recordflow.plans.common import materialise, output_dir
 from recordflow.sources.sinks import write_text
 from recordflow.sources.tables import read_table
 
@@ -43,7 +43,7 @@ FROM (SELECT unnest({_WORDS}) AS word FROM text_lines) GROUP BY word
 def word_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """(word, count) over all lines, written as 'word<TAB>count' lines sorted by word.
     Fails if the output folder already exists."""
-    counts = word_count(text_lines(spark, data_dir))
+    counts = materialise(word_count(text_lines(spark, data_dir)))
     write_text(counts, output_dir(spark, "word_count", output), ["word", "count"],
                sort_by=["word"])
     return counts
@@ -58,7 +58,7 @@ GROUP BY word ORDER BY count(*) DESC, word LIMIT 1
 
 def top_word_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The most frequent word and its count (ties: smallest word in byte order)."""
-    top = most_frequent_word(text_lines(spark, data_dir))
+    top = materialise(most_frequent_word(text_lines(spark, data_dir)))
     write_text(top, output_dir(spark, "top_word", output), ["word", "count"])
     return top
 
@@ -70,7 +70,7 @@ SELECT CAST(coalesce(sum(len({_WORDS})), 0) AS BIGINT) AS total FROM text_lines
 
 def total_words_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The number of word occurrences in all lines, also written as one text line."""
-    total = total_word_count(text_lines(spark, data_dir))
+    total = materialise(total_word_count(text_lines(spark, data_dir)))
     write_text(total, output_dir(spark, "total_words", output), ["total"])
     return total
 
@@ -98,7 +98,7 @@ TOKEN_COUNT_SQL = TOKEN_COUNT_SQL.replace("{special}", _special)
 def token_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Comma-separated tokens, upper-cased then trimmed, counted; written as
     'token<TAB>count' lines sorted by token."""
-    counts = delimited_token_count(text_lines(spark, data_dir))
+    counts = materialise(delimited_token_count(text_lines(spark, data_dir)))
     write_text(counts, output_dir(spark, "token_count", output), ["token", "count"],
                sort_by=["token"])
     return counts

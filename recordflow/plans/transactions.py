@@ -21,7 +21,7 @@ from recordflow.operators.aggregates import counters_observation, latest_per_key
 from recordflow.operators.joins import customer_totals, join_one_to_many
 from recordflow.operators.ordering import top_k_rows
 from recordflow.operators.unions import union_tagged
-from recordflow.plans.common import output_dir, report_counters
+from recordflow.plans.common import materialise, output_dir, report_counters
 from recordflow.sources.sinks import overwrite_output, write_delimited
 from recordflow.sources.tables import read_table
 
@@ -73,7 +73,7 @@ def customer_totals_job(spark: SparkSession, data_dir: str,
                         output: str | None = None) -> DataFrame:
     """Per customer id: name, number of purchases and their total; written as
     'name<TAB>count<TAB>total' lines in id order, replacing earlier output."""
-    result = customer_totals_of(customers(spark, data_dir), txns(spark, data_dir))
+    result = materialise(customer_totals_of(customers(spark, data_dir), txns(spark, data_dir)))
     overwrite_output(result, output_dir(spark, "customer_totals", output),
                      ["name", "txn_count", "total"], sort_by=["cust_id"])
     return result
