@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from recordflow.functions import words
@@ -16,31 +17,36 @@ def within(estimate, exact, rel=0.05):
     return abs(estimate - exact) <= rel * exact
 
 
-def test_approx_distinct_words(spark, sf_small):
-    exact = word_count(texts.text_lines(spark, sf_small)).count()
-    est = texts.approx_distinct_words(spark, sf_small).first()[0]
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+def test_approx_distinct_words(spark, tables):
+    exact = word_count(texts.text_lines(spark, tables)).count()
+    est = texts.approx_distinct_words(spark, tables).first()[0]
     assert within(est, exact)
 
 
-def test_approx_listeners_per_track(spark, sf_small):
-    est = {r[0]: r[1] for r in plays.approx_listeners_per_track(spark, sf_small).collect()}
-    _, exact = duck_rows(sf_small, "SELECT track, count(DISTINCT user_id) FROM track_plays "
+def test_approx_listeners_per_track(spark, tables):
+    est = {r[0]: r[1] for r in plays.approx_listeners_per_track(spark, tables).collect()}
+    _, exact = duck_rows(tables, "SELECT track, count(DISTINCT user_id) FROM track_plays "
                                    "WHERE track IS NOT NULL GROUP BY track")
     assert len(est) == len(exact)
     assert all(within(est[t], n) for t, n in exact)
 
 
-def test_approx_customers_per_state(spark, sf_small):
-    est = {r[0]: r[1] for r in transactions.approx_customers_per_state(spark, sf_small).collect()}
-    _, exact = duck_rows(sf_small, "SELECT state, count(DISTINCT cust_id) FROM txn_details "
+def test_approx_customers_per_state(spark, tables):
+    est = {r[0]: r[1] for r in transactions.approx_customers_per_state(spark, tables).collect()}
+    _, exact = duck_rows(tables, "SELECT state, count(DISTINCT cust_id) FROM txn_details "
                                    "WHERE state IS NOT NULL AND cust_id IS NOT NULL GROUP BY state")
     assert len(est) == len(exact)
     assert all(within(est[s], n) for s, n in exact)
 
 
-def test_approx_salary_quantiles_rank_error(spark, sf_small):
-    got = {r[0]: r for r in salaries.approx_salary_quantiles(spark, sf_small).collect()}
-    _, pairs = duck_rows(sf_small, "SELECT country, list(salary ORDER BY salary) FROM salary_rows "
+def test_approx_salary_quantiles_rank_error(spark, tables):
+    got = {r[0]: r for r in salaries.approx_salary_quantiles(spark, tables).collect()}
+    _, pairs = duck_rows(tables, "SELECT country, list(salary ORDER BY salary) FROM salary_rows "
                                    "WHERE salary IS NOT NULL AND country IS NOT NULL GROUP BY country")
     assert len(got) == len(pairs)
     for country, values in pairs:
@@ -53,11 +59,11 @@ def test_approx_salary_quantiles_rank_error(spark, sf_small):
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
 
 
-def test_heavy_hitter_guarantees(spark, sf_small):
-    tokens = texts.text_lines(spark, sf_small).select(F.explode(words("value")).alias("word"))
+def test_heavy_hitter_guarantees(spark, tables):
+    tokens = texts.text_lines(spark, tables).select(F.explode(words("value")).alias("word"))
     exact = {r[0]: r[1] for r in tokens.groupBy("word").count().collect()}
     n = sum(exact.values())
-    got = {r[0]: r[1] for r in texts.approx_top_words(spark, sf_small).collect()}
+    got = {r[0]: r[1] for r in texts.approx_top_words(spark, tables).collect()}
     for word, c in exact.items():
         if c > 0.001 * n:
             assert word in got
@@ -76,12 +82,12 @@ def test_heavy_hitters_with_few_counters(spark):
     assert 300 - 20 <= got["hot"] <= 300 and 150 - 20 <= got["warm"] <= 150
 
 
-def test_top_salaries_rows_come_from_the_input(spark, sf_small):
-    top = [tuple(r) for r in salaries.top_salaries_job(spark, sf_small).collect()]
-    _, want = duck_rows(sf_small, "SELECT DISTINCT salary FROM salary_rows WHERE salary IS NOT NULL "
+def test_top_salaries_rows_come_from_the_input(spark, tables):
+    top = [tuple(r) for r in salaries.top_salaries_job(spark, tables).collect()]
+    _, want = duck_rows(tables, "SELECT DISTINCT salary FROM salary_rows WHERE salary IS NOT NULL "
                                   "ORDER BY salary DESC LIMIT 10")
     assert [r[1] for r in top] == sorted(s for (s,) in want)
-    source = {tuple(r) for r in salaries.salaries(spark, sf_small).collect()}
+    source = {tuple(r) for r in salaries.salaries(spark, tables).collect()}
     assert all(r in source for r in top)
 
 
