@@ -45,15 +45,20 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 
 def run_to_keyed_table(updates: DataFrame, root: str, keys: list[str], values: list[str],
-                       name: str, wait: bool = True) -> KeyedTable:
+                       name: str, wait: bool = True,
+                       compact_every: int | None = None) -> KeyedTable:
     """Run an update-mode aggregation into a keyed table under ``root``; the latest
-    batch wins per key. Returns the table (read it with ``.read()``)."""
+    batch wins per key. With ``compact_every`` the table is folded into one version
+    after every that many batches, which bounds the work of reading it. Returns the
+    table (read it with ``.read()``)."""
     spark = updates.sparkSession
     table = KeyedTable(spark, f"{root}/table", keys=keys, values=values,
                        schema=updates.schema)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            table.compact()
 
     query = (updates.writeStream.queryName(name).outputMode("update")
              .option("checkpointLocation", f"{root}/checkpoint")

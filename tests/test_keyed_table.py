@@ -51,3 +51,32 @@ def test_compact_keeps_the_table(spark, scratch):
     t.merge(spark.createDataFrame([("a", 1)], "k string, n long"), t.next_version(), labels=[9])
     assert sorted(tuple(r) for r in t.read().collect()) == [("a", 4), ("b", 3)]
     assert sorted(r[0] for r in t.merged_labels().collect()) == [0, 1, 2, 9]
+
+
+def test_compaction_between_merges_and_replays(spark, scratch):
+    t = KeyedTable(spark, os.path.join(scratch, "r"), keys=["k"], values=["n"])
+    t.merge(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long"), 0)
+    t.merge(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
+    t.compact()
+    # The batch after the compaction, and a replay of the batch before it.
+    t.merge(spark.createDataFrame([("b", 3)], "k string, n long"), 2)
+    t.merge(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
+    t.compact()
+    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 2), ("b", 3)]
+    t.merge(spark.createDataFrame([("a", 9)], "k string, n long"), 3)
+    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 9), ("b", 3)]
+
+
+def test_stream_with_periodic_compaction(spark, sf_tiny, scratch):
+    from pyspark.sql import functions as F
+    from recordflow.operators.aggregates import word_count
+    from recordflow.streaming.runner import run_to_keyed_table, stream_table
+    lines = spark.read.parquet(os.path.join(sf_tiny, "text_lines.parquet"))
+    folder = os.path.join(scratch, "landing")
+    for i in range(4):
+        lines.filter(F.col("line_no") % 4 == i).coalesce(1).write.mode("append").parquet(folder)
+    updates = word_count(stream_table(spark, folder, "file string, line_no bigint, value string", 1))
+    table = run_to_keyed_table(updates, os.path.join(scratch, "wc"), ["word"], ["count"],
+                               "compacting_word_count", compact_every=2)
+    got = sorted(tuple(r) for r in table.read().select("word", "count").collect())
+    assert got == sorted(tuple(r) for r in word_count(lines).collect())

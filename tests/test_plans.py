@@ -3,6 +3,7 @@ intended strategies (broadcast, top-k, partial per-group limits, pushed filters)
 
 import pytest
 
+from recordflow.operators.aggregates import most_frequent_word
 from recordflow.plans import plays, salaries, staff, texts, transactions
 from tests.test_jobs import JOBS
 
@@ -23,7 +24,7 @@ def test_jobs_run_no_python_and_no_pairing(spark, sf_tiny, name):
 
 
 def test_top_word_and_top_rows_use_take_ordered(spark, sf_tiny):
-    assert "TakeOrderedAndProject" in plan_of(texts.top_word_job(spark, sf_tiny))
+    assert "TakeOrderedAndProject" in plan_of(most_frequent_word(texts.text_lines(spark, sf_tiny)))
     assert "TakeOrderedAndProject" in plan_of(salaries.top_salary_rows_job(spark, sf_tiny))
 
 
@@ -36,7 +37,7 @@ def test_grade_join_is_broadcast(spark, sf_tiny):
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf_tiny):
-    plan = plan_of(plays.track_shares_job(spark, sf_tiny))
+    plan = plan_of(plays.track_shares(plays.plays(spark, sf_tiny)))
     assert "EqualTo(shared,1)" in plan and "IsNotNull(track)" in plan
     assert "ReadSchema: struct<track:string,shared:int>" in plan
 
