@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recordflow.functions.text import text_line
 from recordflow.operators.aggregates import latest_per_key
@@ -120,7 +121,8 @@ def current_staff_job(spark: SparkSession, data_dir: str, table: str | None = No
     emp_id order."""
     store = KeyedTable(spark, output_dir(spark, "current_staff", table), keys=["emp_id"],
                        values=["name", "role", "updated_at"],
-                       order=["updated_at", "role", "name"])
+                       order=["updated_at", "role", "name"],
+                       schema=StructType.fromDDL(STAFF_SCHEMA))
     store.merge(latest_staff(staff(spark, data_dir)), version)
     current = store.read().select("emp_id", "name", "role", "updated_at")
     write_text(current, output_dir(spark, "current_staff_lines", output),

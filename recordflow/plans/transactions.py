@@ -9,6 +9,7 @@ rows, so every job aggregates per key before it joins, or joins through
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from recordflow.functions.values import (
@@ -254,7 +255,10 @@ def txn_latest_version(spark: SparkSession, data_dir: str,
     from recordflow.operators.keyed_table import KeyedTable
     store = KeyedTable(spark, output_dir(spark, "txn_current", table), keys=["txn_id"],
                        values=["txn_date", "cust_id", "amount", "ingested_at"],
-                       order=_LATEST_ORDER)
+                       order=_LATEST_ORDER,
+                       schema=StructType.fromDDL(
+                           "txn_id string, txn_date string, cust_id string, amount string, "
+                           "ingested_at timestamp_ntz"))
     store.merge(latest_versions(txns(spark, data_dir)), version)
     return store.read().select("txn_id", "txn_date", "cust_id", "amount", "ingested_at")
 
@@ -421,7 +425,8 @@ def _day_number(ts):
 def totals_table(spark: SparkSession, path: str):
     from recordflow.operators.keyed_table import KeyedTable
     return KeyedTable(spark, path, keys=["cust_id"], values=["txn_count", "total"],
-                      combine="sum")
+                      combine="sum",
+                      schema=StructType.fromDDL("cust_id string, txn_count bigint, total decimal(18,2)"))
 
 
 def merge_days(spark: SparkSession, txn: DataFrame, store, days: list[int] | None = None) -> int:
