@@ -22,7 +22,7 @@ def report_counters(spark: SparkSession, folder: str, counters: dict) -> dict:
     clean = {k: (int(v) if v is not None else 0) for k, v in counters.items()}
     log.info("counters %s: %s", folder, json.dumps(clean, sort_keys=True))
     (spark.createDataFrame([(json.dumps(clean, sort_keys=True),)], "value string")
-          .coalesce(1).write.mode("overwrite").text(folder))
+          .coalesce(1).write.text(folder))
     return clean
 
 

@@ -102,7 +102,7 @@ def game_lines_parse(spark: SparkSession, data_dir: str, output: str | None = No
     lines, obs = counters_observation(
         game_lines(spark, data_dir), "game_lines",
         lines=F.lit(True), left_out=F.size(_fields()) < 3)
-    parse_game_lines(lines).write.mode("overwrite").parquet(f"{out}/rows")
+    parse_game_lines(lines).write.parquet(f"{out}/rows")
     report_counters(spark, f"{out}/counters", obs.get)
     return parse_game_lines(game_lines(spark, data_dir))
 

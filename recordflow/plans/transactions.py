@@ -346,11 +346,11 @@ def txn_validation_job(spark: SparkSession, data_dir: str,
              .select("txn_id", purchase_date("txn_date").alias("purchase_date"), "cust_id",
                      amount_value("amount").alias("amount"), *TXN_FIELDS[4:], "ingested_at"))
     valid_obs, obs_valid = counters_observation(valid, "valid", valid=F.lit(True))
-    valid_obs.write.mode("overwrite").parquet(f"{out}/valid")
+    valid_obs.write.parquet(f"{out}/valid")
     bad = checked.filter(F.col("reason").isNotNull())
     bad_obs, obs_bad = counters_observation(
         bad, "quarantined", **{r: F.col("reason") == r for r in REASONS})
-    bad_obs.write.mode("overwrite").partitionBy("reason").parquet(f"{out}/quarantine")
+    bad_obs.write.partitionBy("reason").parquet(f"{out}/quarantine")
     report_counters(spark, f"{out}/counters", {**obs_valid.get, **obs_bad.get})
     return checked.select("txn_id", "ingested_at", "reason")
 
@@ -404,7 +404,7 @@ def txn_csv_load(spark: SparkSession, data_dir: str, output: str | None = None)
     out = output_dir(spark, "txn_csv_load", output)
     write_delimited(txns(spark, data_dir), f"{out}/csv", TXN_FIELDS, sep=",", line_sep="\r\n")
     rows, rejected = load_txn_csv(spark, f"{out}/csv")
-    rejected.write.mode("overwrite").text(f"{out}/quarantine")
+    rejected.write.text(f"{out}/quarantine")
     return rows
 
 

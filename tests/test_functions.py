@@ -47,6 +47,7 @@ def test_java_trim_removes_control_characters(spark):
 
 
 def test_amounts(spark):
+    # Made-up amount texts, most of them deliberately malformed.
     rows = spark.createDataFrame(
         [("040.33",), ("-5",), ("1.5",), ("n/a",), ("12,50",), ("$45.00",), (" 33.10",),
          ("NaN",), ("",), (None,), ("1.234",), ("+1",), ("7.",)], "v string")
@@ -55,6 +56,7 @@ def test_amounts(spark):
 
 
 def test_purchase_dates(spark):
+    # Made-up date texts, some deliberately malformed or naming no real day.
     rows = spark.createDataFrame(
         [("06-26-2011",), ("2011/06/26",), ("13-01-2012",), ("02-30-2012",), ("02-29-2012",),
          ("6-26-2011",), ("",), (None,)], "v string")

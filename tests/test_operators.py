@@ -106,6 +106,7 @@ def test_filter_with_counters(spark):
 
 
 def test_customer_totals(spark):
+    # Made-up customers and amounts.
     dim = spark.createDataFrame([("1", "Al"), ("1", "Bo"), ("2", "Cy"), ("4", "Cy")], "id string, name string")
     fact = spark.createDataFrame([("1", 1.10), ("1", 2.20), ("3", 5.00), (None, 9.0)],
                                  "id string, amount double").withColumn("amount", F.col("amount").cast("decimal(18,2)"))
