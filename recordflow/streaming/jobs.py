@@ -8,6 +8,8 @@ already processed are not read again and finished batches are not merged again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,11 @@ GROUP BY 1
 """
 
 
+def _run_counters(root: str) -> str:
+    """A fresh counters folder for this run of a restartable job (late rows so far)."""
+    return f"{root}/counters/{uuid.uuid4().hex}"
+
+
 def _source(spark, data_dir, name, schema, max_files):
     return stream_table(spark, table_path(data_dir, name), schema, max_files)
 
@@ -99,7 +106,7 @@ def daily_track_shares_stream(spark: SparkSession, data_dir: str, state: str | N
                .agg(F.count(F.lit(1)).alias("shares")))
     table = run_to_keyed_table(counted, root, ["_window", "play_day", "track"], ["shares"],
                                "daily_track_shares")
-    report_counters(spark, f"{root}/counters", {"late": late_plays(spark, root).count()})
+    report_counters(spark, _run_counters(root), {"late": late_plays(spark, root).count()})
     return (table.read().groupBy("play_day", "track")
             .agg(F.sum("shares").cast("long").alias("shares")))
 
@@ -156,7 +163,7 @@ def streaming_daily_spend(spark: SparkSession, data_dir: str, state: str | None
              .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("_amount").alias("total")))
     table = run_to_keyed_table(daily, root, ["_window", "purchase_date"], ["txn_count", "total"],
                                "daily_spend")
-    report_counters(spark, f"{root}/counters", {"late": spark.read.parquet(f"{root}/late").count()})
+    report_counters(spark, _run_counters(root), {"late": spark.read.parquet(f"{root}/late").count()})
     return (table.read().groupBy("purchase_date")
             .agg(F.sum("txn_count").cast("long").alias("txn_count"),
                  F.sum("total").cast(MONEY).alias("total")))
