@@ -51,14 +51,6 @@ def sf_tiny(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def odd_dir(data_root) -> str:
-    path = os.path.join(data_root, "odd")
-    if not os.path.isdir(path):
-        pytest.skip("no odd tables")
-    return path
-
-
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from recordflow.operators import KeyedTable
 
 
-
 def test_latest_merge_is_idempotent(spark, scratch):
     t = KeyedTable(spark, os.path.join(scratch, "t"), keys=["k"], values=["v", "ts"], order=["ts", "v"])
     first = spark.createDataFrame([("a", "x", 1), ("a", "y", 2), ("b", "z", 1)], "k string, v string, ts int")
