@@ -122,3 +122,36 @@ def test_validation_quarantine_and_typed_rows(spark, sf_tiny, scratch):
     assert counters["valid"] == by_reason.get(None, 0)
     for reason in transactions.REASONS:
         assert counters[reason] == by_reason.get(reason, 0)
+
+
+def test_grade_join_fails_without_the_grades_file(spark, sf_tiny, scratch):
+    data = os.path.join(scratch, "data")
+    spark.read.parquet(os.path.join(sf_tiny, "staff.parquet")).write.parquet(os.path.join(data, "staff.parquet"))
+    with pytest.raises(Exception):
+        staff.staff_grade_broadcast_job(spark, data, output=os.path.join(scratch, "out"))
+
+
+def test_upserts_rerun_without_duplicates(spark, sf_tiny, scratch):
+    table = os.path.join(scratch, "current")
+    first = transactions.txn_latest_version(spark, sf_tiny, table=table, version=0)
+    again = transactions.txn_latest_version(spark, sf_tiny, table=table, version=1)
+    assert again.count() == again.select("txn_id").distinct().count() == first.count()
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+    people = os.path.join(scratch, "staff")
+    one = staff.current_staff_job(spark, sf_tiny, table=people, version=0, output=os.path.join(scratch, "l0"))
+    two = staff.current_staff_job(spark, sf_tiny, table=people, version=1, output=os.path.join(scratch, "l1"))
+    assert [tuple(r) for r in one.collect()] == [tuple(r) for r in two.collect()]
+
+
+def test_daily_merge_skips_days_already_merged(spark, sf_tiny, scratch):
+    store = transactions.totals_table(spark, os.path.join(scratch, "totals"))
+    txns = transactions.txns(spark, sf_tiny)
+    with_buyer = txns.filter("cust_id IS NOT NULL")
+    days = sorted(r[0] for r in with_buyer.select(transactions._day_number("ingested_at")).distinct().collect())
+    assert transactions.merge_day(spark, txns, store, days[0]) == 1
+    assert transactions.merge_day(spark, txns, store, days[0]) == 0
+    assert transactions.merge_days(spark, txns, store) == len(days) - 1
+    assert transactions.merge_days(spark, txns, store) == 0
+    got = sorted(map(tuple, store.read().select("cust_id", "txn_count").collect()))
+    want = sorted(map(tuple, txns.filter("cust_id IS NOT NULL").groupBy("cust_id").count().collect()))
+    assert got == want
