@@ -45,6 +45,7 @@ CONTACT_PAIRS_SCAN_SQL = _PAIRS
 
 
 def contact_pairs_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every contact line as (file, line_no, name, rest), split at its first comma."""
     return contact_pairs(contact_lines(spark, data_dir))
 
 

@@ -146,6 +146,7 @@ FROM salary_rows WHERE salary IS NOT NULL GROUP BY 1, 2
 
 
 def band_counts_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with a salary per (country, salary band)."""
     rows = route_by_range(salaries(spark, data_dir).filter(F.col("salary").isNotNull()),
                           "salary", SALARY_BOUNDS, name="band")
     return count_by_field(rows, "country", "band", count="rows")

@@ -77,6 +77,7 @@ LAST_GRADE_PER_EMPLOYEE_SQL = _LATEST_GRADE
 
 
 def last_grade_per_employee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent grade of each employee id (ties: the greatest grade)."""
     return latest_grade(grades(spark, data_dir))
 
 

@@ -145,6 +145,7 @@ def line_offsets(lines: DataFrame) -> DataFrame:
 
 
 def line_offsets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text line with the byte offset at which it starts in its file."""
     return line_offsets(text_lines(spark, data_dir))
 
 
@@ -173,6 +174,7 @@ DROP_EMPTY_LINES_SQL = "SELECT file, line_no, value FROM text_lines WHERE length
 
 
 def drop_empty_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text lines with at least one character; blank lines of spaces or CR stay."""
     return drop_empty_lines(text_lines(spark, data_dir))
 
 
