@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from recordflow.functions.text import java_split, split_first
 from recordflow.operators.positions import running_offsets
@@ -35,13 +35,24 @@ def scan_lines(spark: SparkSession, paths: _Paths, recursive: bool = False) -> D
     return _reader(spark, recursive).text(_as_list(paths))
 
 
+def _typed_field(fields, i: int, name: str, data_type) -> Column:
+    raw = F.get(fields, i)
+    typed = raw if isinstance(data_type, StringType) else raw.try_cast(data_type)
+    return (F.when(raw.isNull(), F.raise_error(F.lit(f"line has no field {i} ({name})")))
+             .when(typed.isNull(),
+                   F.raise_error(F.concat(F.lit(f"field {i} ({name}) is not a {data_type.simpleString()}: "),
+                                          raw)))
+             .otherwise(typed))
+
+
 def parse_delimited(df: DataFrame, schema: StructType, sep: str = ",",
                     col: str = "value") -> DataFrame:
     """Split each line at ``sep`` (trailing empty fields dropped) and type the fields
-    by position. A missing or unparsable field that is used raises under ANSI mode."""
+    by position. A missing or unparsable field fails the job when it is used, whatever
+    the session's ANSI setting; fields the job never reads are not checked."""
     fields = java_split(col, sep)
     return df.select(*[
-        fields.getItem(i).cast(field.dataType).alias(field.name)
+        _typed_field(fields, i, field.name, field.dataType).alias(field.name)
         for i, field in enumerate(schema.fields)
     ])
 

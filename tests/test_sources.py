@@ -49,11 +49,18 @@ def test_scan_delimited_types_by_position(spark, scratch):
     assert [tuple(r) for r in scan_delimited(spark, path, schema).collect()] == [(1, 2), (3, 4)]
 
 
-@pytest.mark.parametrize("data", [b"1,x\n", b"1\n"])
-def test_scan_delimited_fails_on_bad_fields(spark, scratch, data):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("data", [b"1,x\n", b"1\n", b"1,\n"])
+def test_scan_delimited_fails_on_bad_fields(spark, scratch, data, ansi):
     path = write_file(scratch, "bad.csv", data)
-    with pytest.raises(Exception):
-        scan_delimited(spark, path, StructType.fromDDL("a int, b int")).collect()
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(Exception):
+            scan_delimited(spark, path, StructType.fromDDL("a int, b int")).collect()
+        assert scan_delimited(spark, path, StructType.fromDDL("a int, b int")).select("a").collect() == [(1,)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
 
 
 def test_scan_lines_with_offsets(spark, scratch):
