@@ -236,3 +236,11 @@ def test_salted_join_spreads_a_hot_key_without_broadcast(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_null_lines_add_nothing(spark):
+    df = spark.createDataFrame([(None,), ("a b",), (None,)], "value string")
+    assert sorted(rows(word_count(df))) == [("a", 1), ("b", 1)]
+    assert rows(total_word_count(df)) == [(2,)]
+    assert sorted(rows(delimited_token_count(df))) == [("A B", 1)]
+    assert rows(drop_empty_lines(df)) == [("a b",)]
