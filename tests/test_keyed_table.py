@@ -79,3 +79,17 @@ def test_stream_with_periodic_compaction(spark, sf_tiny, scratch):
                                "compacting_word_count", compact_every=2)
     got = sorted(tuple(r) for r in table.read().select("word", "count").collect())
     assert got == sorted(tuple(r) for r in word_count(lines).collect())
+
+
+def test_compaction_starts_a_new_log_generation(spark, scratch):
+    path = os.path.join(scratch, "g")
+    t = KeyedTable(spark, path, keys=["k"], values=["n"], combine="sum")
+    for v in range(3):
+        t.merge(spark.createDataFrame([("a", 1)], "k string, n long"), v, labels=[v])
+    t.compact()
+    t.merge(spark.createDataFrame([("a", 1)], "k string, n long"), t.next_version(), labels=[7])
+    assert sorted(os.listdir(os.path.join(path, "_commits"))) == ["g=0", "g=1"]
+    new_files = [f for f in os.listdir(os.path.join(path, "_commits", "g=1")) if f.endswith(".parquet")]
+    assert len(new_files) == 2
+    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 4)]
+    assert sorted(r[0] for r in t.merged_labels().collect()) == [0, 1, 2, 7]
