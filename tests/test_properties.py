@@ -66,3 +66,61 @@ def test_trim_and_tokens(spark, lines):
 def test_upper_case_mapping_of_special_letters(spark):
     got = spark.createDataFrame([("ßﬁé",)], "v string").select(F.upper("v")).first()[0]
     assert got == "ßﬁé".upper() == "SSFIÉ"
+
+
+GROUPED = st.lists(st.tuples(st.sampled_from(["f", "g", "h"]), st.integers(0, 30), st.integers(0, 9)),
+                   min_size=1, max_size=60)
+
+
+@SETTINGS
+@given(rows=GROUPED, chunk=st.integers(1, 8))
+def test_chunked_offsets_equal_a_plain_running_sum(spark, rows, chunk):
+    from recordflow.operators.positions import running_offsets
+    df = spark.createDataFrame(rows, "g string, o long, size long")
+    got = running_offsets(df, "g", "o", "size", chunk_rows=chunk).collect()
+    for r in got:
+        earlier = [x for x in rows if x[0] == r["g"] and x[1] < r["o"]]
+        assert r["position"] == len(earlier)
+        assert r["offset"] == sum(x[2] for x in earlier)
+    assert len(got) == len(rows)
+
+
+@SETTINGS
+@given(values=st.lists(st.integers(0, 5), min_size=1, max_size=80, unique=False))
+def test_positions_are_a_global_rank(spark, values):
+    from recordflow.operators.ordering import with_position
+    rows = [(f"k{i:03d}", v) for i, v in enumerate(values)]
+    got = with_position(spark.createDataFrame(rows, "k string, n long"), [F.desc("n"), F.asc("k")]).collect()
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert sorted((r["position"], r["k"]) for r in got) == [(i + 1, r[0]) for i, r in enumerate(want)]
+
+
+@SETTINGS
+@given(keys=st.lists(st.sampled_from(["hot", "hot", "hot", "a", "b", None]), min_size=1, max_size=120),
+       dims=st.lists(st.tuples(st.sampled_from(["hot", "a", "c", None]), st.integers(0, 3)), max_size=6))
+def test_salted_join_equals_the_plain_join(spark, keys, dims):
+    from recordflow.operators.joins import skew_join
+    facts = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, v int")
+    side = spark.createDataFrame(dims, "k string, d int")
+    for how in ("inner", "left"):
+        got = sorted(map(repr, skew_join(facts, side, "k", how, salts=4, share=0.05).collect()))
+        assert got == sorted(map(repr, facts.join(side, "k", how).collect()))
+
+
+@SETTINGS
+@given(counts=st.lists(st.integers(1, 60), min_size=1, max_size=30))
+def test_heavy_hitters_bounds_on_generated_counts(spark, counts):
+    from recordflow.operators.sketches import heavy_hitters
+    items = [(f"w{i}",) for i, c in enumerate(counts) for _ in range(c)]
+    n = len(items)
+    support, error = 0.1, 0.04
+    got = {r[0]: r[1] for r in heavy_hitters(spark.createDataFrame(items, "w string").repartition(3),
+                                             "w", support, error).collect()}
+    for i, c in enumerate(counts):
+        w = f"w{i}"
+        if c > support * n:
+            assert w in got
+        if c < (support - error) * n:
+            assert w not in got
+        if w in got:
+            assert c - error * n <= got[w] <= c
