@@ -89,10 +89,15 @@ FROM t GROUP BY 1
 # Letters whose upper case is two or three letters, which DuckDB's upper keeps as they are.
 _SPECIAL_UPPER = [("ß", "SS"), ("ﬀ", "FF"), ("ﬁ", "FI"), ("ﬂ", "FL"), ("ﬃ", "FFI"),
                   ("ﬄ", "FFL"), ("ﬅ", "ST"), ("ﬆ", "ST")]
-_special = "raw"
-for _low, _up in _SPECIAL_UPPER:
-    _special = f"replace({_special}, '{_low}', '{_up}')"
-TOKEN_COUNT_SQL = TOKEN_COUNT_SQL.replace("{special}", _special)
+
+
+def _expand_special_letters(expr: str) -> str:
+    for low, up in _SPECIAL_UPPER:
+        expr = f"replace({expr}, '{low}', '{up}')"
+    return expr
+
+
+TOKEN_COUNT_SQL = TOKEN_COUNT_SQL.replace("{special}", _expand_special_letters("raw"))
 
 
 def token_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
