@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from recordflow.functions.text import text_line
 from recordflow.operators.aggregates import latest_per_key
 from recordflow.operators.filters import project_concat
-from recordflow.operators.joins import broadcast_join, merge_by_key
+from recordflow.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_join, merge_by_key
 from recordflow.operators.keyed_table import KeyedTable
 from recordflow.operators.unions import union_inputs
 from recordflow.plans.common import output_dir
@@ -39,10 +39,13 @@ FROM staff s JOIN staff_grades g ON s.emp_id = g.emp_id
 
 
 def staff_grade_broadcast_job(spark: SparkSession, data_dir: str,
-                              output: str | None = None) -> DataFrame:
+                              output: str | None = None,
+                              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Staff joined with the small grades file, shipped whole to every task (its size is
-    checked first): (emp_id, 'name,role,grade'), written sorted by emp_id."""
-    joined = broadcast_join(staff(spark, data_dir), grades(spark, data_dir), "emp_id")
+    checked first): (emp_id, 'name,role,grade'), written sorted by emp_id. A grades file
+    above ``max_broadcast_rows`` rows is joined by the salted shuffle join instead."""
+    joined = broadcast_join(staff(spark, data_dir), grades(spark, data_dir), "emp_id",
+                            max_rows=max_broadcast_rows)
     rows = joined.select("emp_id", text_line("name", "role", "grade", sep=",").alias("details"))
     write_text(rows, output_dir(spark, "staff_grade_broadcast", output), ["emp_id", "details"],
                sort_by=["emp_id"])

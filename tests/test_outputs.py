@@ -155,3 +155,10 @@ def test_daily_merge_skips_days_already_merged(spark, sf_tiny, scratch):
     got = sorted(map(tuple, store.read().select("cust_id", "txn_count").collect()))
     want = sorted(map(tuple, txns.filter("cust_id IS NOT NULL").groupBy("cust_id").count().collect()))
     assert got == want
+
+
+def test_grade_join_without_broadcast_gives_the_same_rows(spark, sf_tiny, scratch):
+    shipped = staff.staff_grade_broadcast_job(spark, sf_tiny, output=os.path.join(scratch, "a"))
+    shuffled = staff.staff_grade_broadcast_job(spark, sf_tiny, output=os.path.join(scratch, "b"),
+                                               max_broadcast_rows=1)
+    assert sorted(map(tuple, shipped.collect())) == sorted(map(tuple, shuffled.collect()))
