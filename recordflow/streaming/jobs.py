@@ -20,15 +20,14 @@ from recordflow.plans.contacts import CONTACT_FILTER_SQL, CONTACT_SCHEMA, wanted
 from recordflow.plans.plays import PLAYS_SCHEMA, TRACK_SHARES_SQL, track_shares
 from recordflow.plans.texts import TEXT_SCHEMA, WORD_COUNT_SQL
 from recordflow.plans.transactions import (
-    DAILY_TOTALS_MERGE_SQL,
-    TXN_SCHEMA,
     AMOUNT_SQL,
+    DAILY_TOTALS_MERGE_SQL,
     DATE_SQL,
+    TXN_SCHEMA,
 )
 from recordflow.sources.tables import table_path
 from recordflow.streaming.runner import run_to_files, run_to_keyed_table, stream_table
 
-
 # Once every row has arrived, each stream equals a batch query over the same table.
 STREAMING_WORD_COUNT_SQL = WORD_COUNT_SQL
 STREAMING_TRACK_SHARES_SQL = TRACK_SHARES_SQL
