@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[^ \t\n\r\f]+"
 
 # Characters removed at both ends by a classic string trim: every code point up to U+0020.
-_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Patterns end in \z, not $: in Java regular expressions $ also matches just before a
+# final line terminator, which would let a trailing CR or LF escape the rule.
+_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -51,7 +53,7 @@ def java_split(c: Column | str, sep: str) -> Column:
     """
     value = _col(c)
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(value, F.lit(f"(?:{quoted})+$"), F.lit(""))
+    stripped = F.regexp_replace(value, F.lit(f"(?:{quoted})+\\z"), F.lit(""))
     return (
         F.when((stripped == "") & (value != ""), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, quoted, -1))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # A valid amount: an optional minus sign, one or more digits, and optionally a point with
 # one or two digits, nothing else (no spaces, plus signs, currency signs or letters).
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 # A valid purchase date has the shape MM-dd-yyyy; it must also name a real calendar day.
-DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 DATE_FORMAT = "MM-dd-yyyy"
 
 MONEY = "decimal(18,2)"

@@ -328,7 +328,7 @@ REASONS = ["missing_id", "bad_date", "bad_customer", "bad_amount"]
 
 def validation_reason():
     """The first failing check of a raw purchase row, or NULL when it is valid."""
-    digits = F.coalesce(F.col("cust_id").rlike("^[0-9]+$"), F.lit(False))
+    digits = F.coalesce(F.col("cust_id").rlike(r"^[0-9]+\z"), F.lit(False))
     return (F.when(F.col("txn_id").isNull(), "missing_id")
              .when(purchase_date("txn_date").isNull(), "bad_date")
              .when(~digits, "bad_customer")
@@ -382,7 +382,7 @@ def load_txn_csv(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
     rejected holds the raw lines with any other field count.
     """
     lines = (spark.read.option("lineSep", "\n").text(paths)
-             .select(F.regexp_replace("value", "\r$", "").alias("line")))
+             .select(F.regexp_replace("value", r"\r\z", "").alias("line")))
     fields = lines.withColumn("_f", F.split("line", ",", -1))
     good = fields.filter(F.size("_f") == len(TXN_FIELDS))
     raw = {name: F.nullif(F.col("_f")[i], F.lit("")) for i, name in enumerate(TXN_FIELDS)}

@@ -109,5 +109,5 @@ def scan_lines_with_offsets(spark: SparkSession, paths: _Paths,
         "file",
         (F.col("_pos") + 1).alias("line_no"),
         "offset",
-        F.regexp_replace("_raw", "\r$", "").alias("value"),
+        F.regexp_replace("_raw", r"\r\z", "").alias("value"),
     )

@@ -66,3 +66,21 @@ def test_purchase_dates(spark):
 
 def test_upper_uses_full_mapping(spark):
     assert one(spark, F.upper("v"), "straße") == "STRASSE"
+
+
+def test_rules_hold_before_a_final_line_terminator(spark):
+    # Made-up values ending in a line terminator, which must not be taken as the end.
+    assert one(spark, java_split("v", ","), ",\r") == ["", "\r"]
+    assert one(spark, java_split("v", " "), "a b \r") == ["a", "b", "\r"]
+    assert one(spark, java_split("v", " "), "a b \n") == ["a", "b", "\n"]
+    assert one(spark, java_trim("v"), "a \u2028") == "a \u2028"
+    rows = spark.createDataFrame([("12.50\n",), ("12.50\r",), ("-3\r\n",)], "v string")
+    assert [r[0] for r in rows.select(is_valid_amount("v")).collect()] == [False, False, False]
+    assert one(spark, purchase_date("v"), "06-26-2011\n") is None
+
+
+def test_validation_rejects_ids_with_a_trailing_line_end(spark):
+    from recordflow.plans.transactions import validation_reason
+    df = spark.createDataFrame([("t", "06-26-2011", "123\n", "1.00"), ("t", "06-26-2011", "123", "1.00")],
+                               "txn_id string, txn_date string, cust_id string, amount string")
+    assert [r[0] for r in df.select(validation_reason()).collect()] == ["bad_customer", None]
