@@ -115,14 +115,25 @@ def hashed_words(texts: pa.Array | pa.ChunkedArray,
     return np.concatenate(found), np.searchsorted(np.concatenate(starts_at), offsets)
 
 
+def rolling_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Rabin-Karp hashes of every run of ``size`` words, from one running sum."""
+    up, down = _tables(len(words) + 1)
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * up[:len(words)], out=sums[1:])
+    runs = max(0, len(words) - size + 1)
+    return mix((sums[size:] - sums[:runs]) * down[:runs] + np.uint64(size))
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of every run of ``size`` words of one text, repeats included. With fewer
     words the whole sequence is one shingle; without words there is none."""
-    n = len(words)
-    if n == 0:
-        return words
-    width = min(size, n)
-    total = np.full(n - width + 1, width, dtype=np.uint64)
-    for i in range(width):
-        total = total * np.uint64(_BASE) + words[i:n - width + 1 + i]
-    return mix(total)
+    return rolling_hashes(words, min(size, len(words))) if len(words) else words
+
+
+def lowest_in_windows(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest value in every run of ``size`` values."""
+    runs, width = len(values) - size + 1, 1
+    while width * 2 <= size:
+        values = np.minimum(values[:-width], values[width:])
+        width *= 2
+    return np.minimum(values[:runs], values[size - width:size - width + runs])
