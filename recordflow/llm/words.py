@@ -17,8 +17,11 @@ BLOCK_BYTES = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _WORD = 1 << 64
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes between words, and between words of letters only (other than ASCII counts as letters).
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+NOT_LETTERS = np.ones(256, dtype=bool)
+NOT_LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -64,13 +67,13 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return raw, at - at[0]
 
 
-def _blocks(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+def blocks(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut the bytes into blocks that end between words or between texts."""
     start, total = 0, len(raw)
     while start < total:
         end = min(start + BLOCK_BYTES, total)
-        while end < total and not _SPACE[raw[end]]:
-            gaps = np.flatnonzero(_SPACE[raw[end:end + BLOCK_BYTES]])
+        while end < total and not SPACE[raw[end]]:
+            gaps = np.flatnonzero(SPACE[raw[end:end + BLOCK_BYTES]])
             end += int(gaps[0]) if len(gaps) else min(BLOCK_BYTES, total - end)
         nearest = offsets[np.searchsorted(offsets, start + BLOCK_BYTES, side="left") - 1]
         if nearest > start:
@@ -79,9 +82,10 @@ def _blocks(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def word_spans(raw: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(raw: np.ndarray, breaks: np.ndarray,
+               between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every word; ``breaks`` are positions where a text begins."""
-    inside = ~_SPACE[raw]
+    inside = ~between[raw]
     fresh = np.ones(len(raw) + 1, dtype=bool)
     fresh[1:-1] = ~inside[:-1]
     fresh[breaks] = True
@@ -106,7 +110,7 @@ def hashed_words(texts: pa.Array | pa.ChunkedArray,
     ``first[i]`` up to ``first[i + 1]``."""
     raw, offsets = text_bytes(texts)
     found, starts_at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for start, end in _blocks(raw, offsets):
+    for start, end in blocks(raw, offsets):
         block = raw[start:end]
         i, j = np.searchsorted(offsets, [start, end])
         starts, ends = word_spans(block, offsets[i:j] - start)
