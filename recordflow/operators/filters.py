@@ -57,7 +57,7 @@ def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
 def filter_by_age(df: DataFrame, year_col: str, as_of_year: int = 2018,
                   over: int = 30) -> DataFrame:
     """Keep rows with ``as_of_year - year_col > over``; day and month are not used."""
-    return df.filter(F.lit(as_of_year) - F.col(year_col) > F.lit(over))
+    return df.filter(F.col(year_col) < as_of_year - over)
 
 
 def drop_empty_lines(df: DataFrame, col: str = "value") -> DataFrame:

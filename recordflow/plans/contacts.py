@@ -104,7 +104,7 @@ def contact_batch_job(spark: SparkSession, data_dir: str, n: int = 3,
     'offset<TAB>value' lines in order."""
     batches = materialise(contact_batches(contact_lines(spark, data_dir), n))
     write_partitioned(batches, output_dir(spark, "contact_batch", output), ["file", "batch"],
-                      ["offset", "value"], sort_by=["offset"])
+                      ["offset", "value"], sort_by=["offset"], free_text=["file"], small_groups=True)
     return batches
 
 

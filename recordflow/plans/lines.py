@@ -57,7 +57,7 @@ def place_sort_job(spark: SparkSession, data_dir: str, output: str | None = None
     in one output folder as 'country,place' lines, sorted inside it."""
     pairs = place_pairs(place_lines(spark, data_dir))
     write_partitioned(pairs, output_dir(spark, "place_sort", output), "country",
-                      ["country", "place"], sort_by=[F.desc("place")], sep=",")
+                      ["country", "place"], sort_by=[F.desc("place")], sep=",", free_text=["country"])
     return secondary_sort(pairs, "country", "place", descending=True)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from recordflow.functions.text import text_line
 from recordflow.operators.aggregates import latest_per_key
 from recordflow.operators.filters import project_concat
-from recordflow.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_join, merge_by_key
+from recordflow.operators.joins import MAX_BROADCAST_BYTES, broadcast_join, merge_by_key, skew_join
 from recordflow.operators.keyed_table import KeyedTable
 from recordflow.operators.unions import union_inputs
 from recordflow.plans.common import output_dir
@@ -40,18 +40,34 @@ FROM staff s JOIN staff_grades g ON s.emp_id = g.emp_id
 
 def staff_grade_broadcast_job(spark: SparkSession, data_dir: str,
                               output: str | None = None,
-                              max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Staff joined with the small grades file, shipped whole to every task (its size is
-    checked first): (emp_id, 'name,role,grade'), written sorted by emp_id. A grades file
-    above ``max_broadcast_rows`` rows is joined by the salted shuffle join instead."""
+                              max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Staff joined with the small grades file, shipped whole to every task: (emp_id,
+    'name,role,grade'), written sorted by emp_id. Fails if the grades have more than
+    ``max_bytes`` bytes; :func:`staff_grade_skewed_join` is for those."""
     joined = broadcast_join(staff(spark, data_dir), grades(spark, data_dir), "emp_id",
-                            max_rows=max_broadcast_rows)
+                            max_bytes=max_bytes)
     rows = joined.select("emp_id", text_line("name", "role", "grade", sep=",").alias("details"))
     write_text(rows, output_dir(spark, "staff_grade_broadcast", output), ["emp_id", "details"],
                sort_by=["emp_id"])
     return rows
 
 
+STAFF_GRADE_SKEWED_SQL = STAFF_GRADE_BROADCAST_SQL.replace("staff_grades", "grade_history")
+
+
+def staff_grade_skewed_join(spark: SparkSession, data_dir: str,
+                            output: str | None = None) -> DataFrame:
+    """Staff joined with every grade ever given, with neither table shipped whole and the
+    rows of much-graded employees spread over tasks: (emp_id, 'name,role,grade'), written
+    sorted by emp_id."""
+    history = read_table(spark, data_dir, "grade_history", GRADES_SCHEMA)
+    joined = skew_join(history.select("emp_id", "grade"), staff(spark, data_dir), "emp_id")
+    rows = joined.select("emp_id", text_line("name", "role", "grade", sep=",").alias("details"))
+    write_text(rows, output_dir(spark, "staff_grade_skewed", output), ["emp_id", "details"],
+               sort_by=["emp_id"])
+    return rows
+
+
 _LATEST_STAFF = """
 SELECT emp_id, name, role, updated_at FROM staff WHERE emp_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY emp_id ORDER BY updated_at DESC,
@@ -119,15 +135,17 @@ CURRENT_STAFF_SQL = _LATEST_STAFF + " ORDER BY emp_id"
 
 
 def current_staff_job(spark: SparkSession, data_dir: str, table: str | None = None,
-                      version: int = 0, output: str | None = None) -> DataFrame:
+                      version: int | None = None, output: str | None = None) -> DataFrame:
     """Latest version per employee, upserted into a stored staff table (newer
     updated_at wins) and written as lines sorted by emp_id; returns the table in
-    emp_id order."""
+    emp_id order. Each run is a merge of its own; naming a ``version`` replaces an earlier
+    merge of that version."""
     store = KeyedTable(spark, output_dir(spark, "current_staff", table), keys=["emp_id"],
                        values=["name", "role", "updated_at"],
                        order=["updated_at", "role", "name"],
                        schema=StructType.fromDDL(STAFF_SCHEMA))
-    store.merge(latest_staff(staff(spark, data_dir)), version)
+    store.merge(staff(spark, data_dir).filter(F.col("emp_id").isNotNull()),
+                store.next_version() if version is None else version)
     current = store.read().select("emp_id", "name", "role", "updated_at")
     write_text(current, output_dir(spark, "current_staff_lines", output),
                ["emp_id", "name", "role", "updated_at"], sort_by=["emp_id"])

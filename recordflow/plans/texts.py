@@ -23,6 +23,7 @@ from recordflow.operators.sketches import approx_distinct_by, heavy_hitters
 from recordflow.plans.common import materialise, output_dir
 from recordflow.sources.sinks import write_text
 from recordflow.sources.tables import read_table
+from recordflow.sources.text import scan_lines
 
 TEXT_SCHEMA = "file string, line_no bigint, value string"
 
@@ -127,6 +128,7 @@ def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     per_file = (text_lines(spark, data_dir)
                 .select("file", F.explode(words("value")).alias("word"))
                 .groupBy("file", "word").agg(F.count(F.lit(1)).alias("count")))
+    per_file = materialise(per_file)  # the text is split once for both uses
     files = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files_with_word"))
     return per_file.join(files, "word").select("file", "word", "count", "files_with_word")
 
@@ -190,8 +192,16 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.001,
-                     error: float = 0.0001) -> DataFrame:
+                     error: float = 0.0005) -> DataFrame:
     """Words above ``support`` of all occurrences, with counts within ``error`` * N,
-    from bounded-memory Misra-Gries summaries."""
+    from summaries of bounded size."""
     tokens = text_lines(spark, data_dir).select(F.explode(words("value")).alias("word"))
     return heavy_hitters(tokens, "word", support=support, error=error)
+
+
+def text_folder_word_count(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """(word, count) over all text files below ``folder``, written to the folder ``output`` as
+    'word<TAB>count' lines sorted by word. Fails if ``output`` already exists."""
+    counts = materialise(word_count(scan_lines(spark, folder, recursive=True)))
+    write_text(counts, output, ["word", "count"], sort_by=["word"])
+    return counts

@@ -8,6 +8,8 @@ rows, so every job aggregates per key before it joins, or joins through
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
@@ -249,9 +251,10 @@ def txn_snapshot_as_of(spark: SparkSession, data_dir: str,
 
 
 def txn_latest_version(spark: SparkSession, data_dir: str,
-                       table: str | None = None, version: int = 0) -> DataFrame:
+                       table: str | None = None, version: int | None = None) -> DataFrame:
     """Latest version of every purchase, merged into a stored table keyed by txn_id
-    (newer ingested_at wins); returns the stored table after the merge."""
+    (newer ingested_at wins); returns the stored table after the merge. Each run is a
+    merge of its own; naming a ``version`` replaces an earlier merge of that version."""
     from recordflow.operators.keyed_table import KeyedTable
     store = KeyedTable(spark, output_dir(spark, "txn_current", table), keys=["txn_id"],
                        values=["txn_date", "cust_id", "amount", "ingested_at"],
@@ -259,7 +262,8 @@ def txn_latest_version(spark: SparkSession, data_dir: str,
                        schema=StructType.fromDDL(
                            "txn_id string, txn_date string, cust_id string, amount string, "
                            "ingested_at timestamp_ntz"))
-    store.merge(latest_versions(txns(spark, data_dir)), version)
+    store.merge(txns(spark, data_dir).filter(F.col("txn_id").isNotNull()).select(*store.keys, *store.values),
+                store.next_version() if version is None else version)
     return store.read().select("txn_id", "txn_date", "cust_id", "amount", "ingested_at")
 
 
@@ -276,7 +280,8 @@ def txn_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase ids on more than one row: copies (rows) and versions (distinct rows,
     NULL equal to NULL). Exact repeats collapse in the first, partial aggregate."""
     rows = txns(spark, data_dir).filter(F.col("txn_id").isNotNull())
-    distinct_rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Dealt by id first, so that both aggregates work on the same partitions.
+    distinct_rows = rows.repartition("txn_id").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (distinct_rows.groupBy("txn_id")
             .agg(F.sum("_n").cast("long").alias("copies"),
                  F.count(F.lit(1)).cast("long").alias("versions"))
@@ -303,7 +308,7 @@ def late_txn_counts(spark: SparkSession, data_dir: str, late_after_days: int = 7
             .filter(F.col("_d").isNotNull())
             .withColumn("_start", F.col("_d").cast("timestamp_ntz"))
             .withColumn("_delay", F.expr("timestampdiff(SECOND, _start, ingested_at)")))
-    late = F.col("_delay") > F.lit(late_after_days * 86400)
+    late = F.col("ingested_at") > F.col("_start") + F.make_dt_interval(F.lit(late_after_days))
     return (rows.groupBy(F.date_format("_d", "yyyy-MM").alias("month"))
                 .agg(F.count(F.lit(1)).alias("rows"),
                      F.count_if(late).alias("late_rows"),
@@ -436,7 +441,12 @@ def merge_days(spark: SparkSession, txn: DataFrame, store, days: list[int] | Non
     rows = (txn.filter(F.col("cust_id").isNotNull())
                .withColumn("_day", _day_number("ingested_at")))
     if days is not None:
-        rows = rows.filter(F.col("_day").isin([int(d) for d in days]))
+        starts = [datetime.strptime(str(int(d)), "%Y%m%d") for d in days]
+        wanted = F.lit(False)
+        for start in starts:  # ranges of the stored column, which reach the scan
+            wanted = wanted | ((F.col("ingested_at") >= F.lit(start).cast("timestamp_ntz"))
+                               & (F.col("ingested_at") < F.lit(start + timedelta(days=1)).cast("timestamp_ntz")))
+        rows = rows.filter(wanted)
     # One row per merged day: bounded by the calendar, so it is safe to broadcast.
     done = store.merged_labels().withColumnRenamed("label", "_day")
     todo = rows.join(F.broadcast(done), "_day", "left_anti")

@@ -30,10 +30,8 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; name a folder that every executor can reach"
         )
-    folder = tempfile.mkdtemp(prefix="recordflow-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    sc.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="recordflow-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

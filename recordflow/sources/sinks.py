@@ -47,20 +47,27 @@ def write_delimited(df: DataFrame, path: str, cols: _Cols, sep: str = ",",
 
 def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str], cols: _Cols,
                       sort_by: _Cols = (), sep: str = "\t",
-                      mode: str = "errorifexists", partitions: int | None = None) -> None:
+                      mode: str = "errorifexists", partitions: int | None = None,
+                      free_text: Sequence[str] = (), small_groups: bool = False) -> None:
     """One output folder per value of ``by`` (``<by>=<value>/``), lines sorted inside it.
 
-    Rows are range-partitioned on (*by, *sort_by) rather than hashed on ``by``, so a key
-    that holds a large share of the rows is spread over several tasks; its folder then
-    holds several part files whose name order is the sorted order. The number of write
-    tasks is fixed (default: the cluster's default parallelism) so that adaptive
-    execution does not fold a job with many small outputs into a few tasks.
+    Keys listed in ``free_text`` can be longer than a folder name, so their folders are
+    named by the SHA-256 digest of the value (a NULL has Spark's default folder). Rows are
+    range-partitioned on (*by, *sort_by), so a key that holds a large share of the rows is
+    spread over several tasks; its folder then holds several part files whose name order is
+    the sorted order. With ``small_groups`` they are partitioned on ``by`` alone and each
+    folder holds one file. There are as many tasks as the session has shuffle partitions,
+    unless ``partitions`` is given.
     """
     keys = [by] if isinstance(by, str) else list(by)
-    order = [*[F.col(k) for k in keys],
-             *[F.col(c) if isinstance(c, str) else c for c in sort_by]]
-    tasks = partitions or df.sparkSession.sparkContext.defaultParallelism
-    lines = (df.repartitionByRange(tasks, *order)
-               .sortWithinPartitions(*order)
-               .select(text_line(*cols, sep=sep).alias("value"), *[F.col(k) for k in keys]))
+    inner = [F.col(c) if isinstance(c, str) else c for c in sort_by]
+    order = [*[F.col(k) for k in keys], *inner]
+    tasks = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    folders = [(F.sha2(F.col(k).cast("string"), 256) if k in free_text else F.col(k)).alias(k) for k in keys]
+    dealt = [F.col(k) for k in keys] if small_groups else order
+    # Sorted by folder last of all, as the writer wants it, so that it doesn't sort again.
+    lines = (df.repartitionByRange(tasks, *dealt)
+               .sortWithinPartitions(*[F.sha2(F.col(k).cast("string"), 256) if k in free_text else F.col(k)
+                                       for k in keys], *inner)
+               .select(text_line(*cols, sep=sep).alias("value"), *folders))
     lines.write.mode(mode).partitionBy(*keys).text(path)

@@ -35,10 +35,14 @@ def scan_lines(spark: SparkSession, paths: _Paths, recursive: bool = False) -> D
     return _reader(spark, recursive).text(_as_list(paths))
 
 
-def _typed_field(fields, i: int, name: str, data_type) -> Column:
+def _typed_field(fields, i: int, name: str, data_type, empty_as_null: bool) -> Column:
     raw = F.get(fields, i)
+    if empty_as_null:
+        raw = F.nullif(raw, F.lit(""))
     typed = raw if isinstance(data_type, StringType) else raw.try_cast(data_type)
-    return (F.when(raw.isNull(), F.raise_error(F.lit(f"line has no field {i} ({name})")))
+    missing = (F.lit(None).cast(data_type) if empty_as_null
+               else F.raise_error(F.lit(f"line has no field {i} ({name})")))
+    return (F.when(raw.isNull(), missing)
              .when(typed.isNull(),
                    F.raise_error(F.concat(F.lit(f"field {i} ({name}) is not a {data_type.simpleString()}: "),
                                           raw)))
@@ -46,21 +50,22 @@ def _typed_field(fields, i: int, name: str, data_type) -> Column:
 
 
 def parse_delimited(df: DataFrame, schema: StructType, sep: str = ",",
-                    col: str = "value") -> DataFrame:
+                    col: str = "value", empty_as_null: bool = False) -> DataFrame:
     """Split each line at ``sep`` (trailing empty fields dropped) and type the fields
-    by position. A missing or unparsable field fails the job when it is used, whatever
+    by position. With ``empty_as_null`` an empty or missing field is NULL. A missing or unparsable field fails the job when it is used, whatever
     the session's ANSI setting; fields the job never reads are not checked."""
     fields = java_split(col, sep)
     return df.select(*[
-        _typed_field(fields, i, field.name, field.dataType).alias(field.name)
+        _typed_field(fields, i, field.name, field.dataType, empty_as_null).alias(field.name)
         for i, field in enumerate(schema.fields)
     ])
 
 
 def scan_delimited(spark: SparkSession, paths: _Paths, schema: StructType,
-                   sep: str = ",", recursive: bool = False) -> DataFrame:
+                   sep: str = ",", recursive: bool = False,
+                   empty_as_null: bool = False) -> DataFrame:
     """Headerless delimited text files with fields typed by position."""
-    return parse_delimited(scan_lines(spark, paths, recursive), schema, sep)
+    return parse_delimited(scan_lines(spark, paths, recursive), schema, sep, empty_as_null=empty_as_null)
 
 
 def parse_key_value(df: DataFrame, sep: str = "\t", col: str = "value",

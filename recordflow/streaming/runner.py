@@ -46,10 +46,10 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 def run_to_keyed_table(updates: DataFrame, root: str, keys: list[str], values: list[str],
                        name: str, wait: bool = True,
-                       compact_every: int | None = None) -> KeyedTable:
+                       compact_every: int | None = 50) -> KeyedTable:
     """Run an update-mode aggregation into a keyed table under ``root``; the latest
-    batch wins per key. With ``compact_every`` the table is folded into one version
-    after every that many batches, which bounds the work of reading it. Returns the
+    batch wins per key. After every ``compact_every`` batches the table is folded into
+    one version, which bounds the work of reading it (None: never). Returns the
     table (read it with ``.read()``)."""
     spark = updates.sparkSession
     table = KeyedTable(spark, f"{root}/table", keys=keys, values=values,

@@ -1,5 +1,6 @@
 """Operators on small rows built by the tests, including empty inputs and NULLs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from recordflow.operators import (
@@ -122,10 +123,12 @@ def test_broadcast_join_multiplies_duplicates_and_compares_exactly(spark):
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-def test_broadcast_join_falls_back_beyond_the_size_bound(spark):
+def test_broadcast_join_refuses_a_side_beyond_the_size_bound(spark):
     big = spark.createDataFrame([(str(i % 3), i) for i in range(30)], "id string, v int")
     small = spark.createDataFrame([("0", "x"), ("1", "y")], "id string, g string")
-    assert broadcast_join(big, small, "id", max_rows=1).count() == 20
+    with pytest.raises(ValueError, match="4 bytes, more than 3"):
+        broadcast_join(big, small, "id", max_bytes=3)
+    assert broadcast_join(big, small, "id", max_bytes=4).count() == 20
 
 
 def test_skew_join_equals_plain_join(spark):

@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from recordflow.plans import contacts, lines, plays, salaries, staff, texts, transactions
 
@@ -49,6 +50,7 @@ def test_contact_batches_one_output_per_file_and_batch(spark, sf_tiny, scratch):
     assert len(folders) == len({(r["file"], r["batch"]) for r in batches})
     sizes = [len(text_of(f)) for f in folders]
     assert max(sizes) <= 3 and sum(sizes) == len(batches)
+    assert all(len(glob.glob(os.path.join(f, "part-*"))) == 1 for f in folders)
     one = sorted(folders)[0]
     offsets = [int(line.split("\t", 1)[0]) for line in text_of(one)]
     assert offsets == sorted(offsets)
@@ -157,8 +159,54 @@ def test_daily_merge_skips_days_already_merged(spark, sf_tiny, scratch):
     assert got == want
 
 
-def test_grade_join_without_broadcast_gives_the_same_rows(spark, sf_tiny, scratch):
-    shipped = staff.staff_grade_broadcast_job(spark, sf_tiny, output=os.path.join(scratch, "a"))
-    shuffled = staff.staff_grade_broadcast_job(spark, sf_tiny, output=os.path.join(scratch, "b"),
-                                               max_broadcast_rows=1)
+def test_skewed_grade_join_gives_the_rows_of_the_broadcast_join(spark, sf_tiny, scratch):
+    data = os.path.join(scratch, "data")
+    for table, name in (("staff", "staff"), ("staff_grades", "staff_grades"), ("staff_grades", "grade_history")):
+        spark.read.parquet(f"{sf_tiny}/{table}.parquet").write.parquet(f"{data}/{name}.parquet")
+    shipped = staff.staff_grade_broadcast_job(spark, data, output=os.path.join(scratch, "a"))
+    shuffled = staff.staff_grade_skewed_join(spark, data, output=os.path.join(scratch, "b"))
     assert sorted(map(tuple, shipped.collect())) == sorted(map(tuple, shuffled.collect()))
+
+
+def test_upserts_of_different_rows_leave_the_union(spark, sf_tiny, scratch):
+    rows = spark.read.parquet(f"{sf_tiny}/txn_details.parquet")
+    people = spark.read.parquet(f"{sf_tiny}/staff.parquet")
+    for part in (0, 1):
+        rows.where(F.pmod(F.crc32("txn_id"), F.lit(2)) == part).write.parquet(f"{scratch}/{part}/txn_details.parquet")
+        people.where(F.pmod(F.crc32("emp_id"), F.lit(2)) == part).write.parquet(f"{scratch}/{part}/staff.parquet")
+    for part in (0, 1, 0):
+        txns = transactions.txn_latest_version(spark, f"{scratch}/{part}", table=f"{scratch}/txns")
+        staff.current_staff_job(spark, f"{scratch}/{part}", table=f"{scratch}/staff")
+    assert txns.count() == rows.select("txn_id").distinct().count()
+    assert staff.current_staff_job(spark, f"{scratch}/1", table=f"{scratch}/staff").count() \
+        == people.select("emp_id").distinct().count()
+
+
+def test_late_rows_are_told_to_the_fraction_of_a_second(spark, scratch):
+    rows = [("01-01-2012", "2012-01-08 00:00:00"), ("01-01-2012", "2012-01-08 00:00:00.5")]
+    (spark.createDataFrame(rows, "txn_date string, ingested_at string")
+     .select(*[F.lit(None).cast("string").alias(c) for c in ("txn_id", "cust_id", "amount", "category", "product",
+                                                             "city", "state", "payment")],
+             "txn_date", F.col("ingested_at").cast("timestamp_ntz").alias("ingested_at"))
+     .write.parquet(f"{scratch}/txn_details.parquet"))
+    assert [tuple(r) for r in transactions.late_txn_counts(spark, scratch).collect()] == [("2012-01", 2, 1, 168)]
+
+
+def test_long_country_text_is_written(spark, scratch):
+    long = "x" * 300
+    (spark.createDataFrame([(f"{long},b",), (f"{long},c",), ("a,b",)], "value string")
+     .write.parquet(f"{scratch}/place_lines.parquet"))
+    lines.place_sort_job(spark, scratch, output=f"{scratch}/out")
+    folders = glob.glob(f"{scratch}/out/country=*")
+    assert sorted(text_of(f) for f in folders) == [["a,b"], [f"{long},c", f"{long},b"]]
+
+
+def test_word_count_of_a_folder(spark, scratch):
+    os.makedirs(f"{scratch}/in/sub")
+    for name, data in (("a.txt", "\ufeffone two\r\ntwo"), ("sub/b.txt", "one\x0bx\n\n two ")):
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(data)
+    texts.text_folder_word_count(spark, f"{scratch}/in", f"{scratch}/out")
+    assert text_of(f"{scratch}/out") == ["one\t1", "one\x0bx\t1", "two\t3"]
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS|already exists"):
+        texts.text_folder_word_count(spark, f"{scratch}/in", f"{scratch}/out")
