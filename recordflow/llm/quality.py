@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.expressions import GAP, VISIBLE, let, text_words
+from recordflow.llm.graph import stored
 from recordflow.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -123,7 +124,8 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     text, for every row of ``docs``. Repeated rows count as often as they occur; other columns
     play no part."""
     votes = F.array(*[F.when(F.expr(r.bad), -1).when(F.expr(r.good), 1).otherwise(0) for r in rules])
-    voted = text_features(docs, id_col, text_col).withColumn("votes", votes)
+    # Counted once for both the estimate and the result.
+    voted = stored(text_features(docs, id_col, text_col).withColumn("votes", votes), "quality-votes")
     odds, weights = estimate_rules([(r["votes"], r["count"]) for r in voted.groupBy("votes").count().collect()])
     logit = sum((F.get("votes", F.lit(i)) * w for i, w in enumerate(weights)), F.lit(odds))
     return voted.withColumn("good", 1 / (1 + F.exp(-logit)))
