@@ -34,6 +34,7 @@ BLOCK = 512
 _SLOTS = 1 << 20
 _PAD = np.uint64(2**64 - 1)
 _PAIRS_AT_ONCE = 1 << 15
+_FEW = 48  # the pairs of smaller blocks are compared many blocks at a time
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
@@ -144,6 +145,22 @@ def _links(schema: pa.DataType, found: list[tuple]) -> pa.RecordBatch:
                             "b": pa.array([y for _, y in found], schema)})
 
 
+def _spanning_links(sketches: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that connect the members of one block as all near pairs would. Each member is
+    compared with those not reached yet, so a group of near copies takes few comparisons."""
+    rest = np.arange(len(sketches))
+    reached: list[int] = []
+    while len(rest):
+        if not reached:
+            reached, rest = [int(rest[0])], rest[1:]
+        one = reached.pop()
+        near = _union_estimate(np.broadcast_to(sketches[one], (len(rest), SKETCH)), sketches[rest]) >= ESTIMATE
+        for other in rest[near].tolist():
+            reached.append(other)
+            yield one, other
+        rest = rest[~near]
+
+
 def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between the classes of each list whose estimate passes, as a spanning forest."""
     for table in _by_block(batches):
@@ -169,6 +186,9 @@ def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
         waiting = 0
         for start, end in _groups(table.column("block").to_numpy()):
+            if end - start > _FEW:
+                found.extend((ids[start + p], ids[start + q]) for p, q in _spanning_links(sketches[start:end]))
+                continue
             x, y = np.triu_indices(end - start, 1)
             left.append(x + start)
             right.append(y + start)

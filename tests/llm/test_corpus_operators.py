@@ -7,13 +7,14 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from recordflow.llm.chat import repaired_turns
 from recordflow.llm.decontamination import contaminated
 from recordflow.llm.mixing import mix
-from recordflow.llm.near_duplicates import near_duplicates
+from recordflow.llm.near_duplicates import ESTIMATE, SKETCH, _Forest, _spanning_links, _union_estimate, near_duplicates
 from recordflow.llm.personal_data import personal_data, redacted
 from recordflow.llm.quality import quality
 from recordflow.llm.repeated_passages import repeated_passages
@@ -165,3 +166,23 @@ def test_chats_become_legal_at_least_cost(spark):
     assert len(out) == len(rows)
     assert all(re.fullmatch("s?(ua)+", "".join(re.findall(r"<\|(\w)\w+\|>", t))) for t in whole.values())
     assert {r["action"] for r in out if r["conv_id"] == 99} == {"keep"}
+
+
+def test_spanning_links_connect_like_all_near_pairs():
+    rng = np.random.default_rng(5)
+    pool = np.sort(rng.integers(1, 2**63, (6, SKETCH), dtype=np.uint64), axis=1)
+    rows = pool[rng.integers(0, 6, 90)]
+    rows[np.arange(90), rng.integers(0, SKETCH, 90)] = rng.integers(1, 2**63, 90, dtype=np.uint64)
+    rows = np.sort(rows, axis=1)
+    x, y = np.triu_indices(90, 1)
+    near = _union_estimate(rows[x], rows[y]) >= ESTIMATE
+
+    def components(links):
+        forest = _Forest(90)
+        for a, b in links:
+            forest.join(a, b)
+        return [forest.root(i) for i in range(90)]
+
+    links = list(_spanning_links(rows))
+    assert components(links) == components(zip(x[near].tolist(), y[near].tolist(), strict=True))
+    assert len(links) == 90 - len(set(components(links)))
