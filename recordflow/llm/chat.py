@@ -33,7 +33,7 @@ def _step_costs() -> np.ndarray:
     cost = np.full((len(ROLES) + 1, STATES, STATES), _NEVER)
     for role in range(len(ROLES) + 1):
         for before in range(STATES):
-            if before == role:
+            if before == role and before != START:  # nothing to merge into at the start
                 cost[role, before, before] = MERGE
             for after in NEXT[before]:
                 change = 0.0 if role == after else RELABEL

@@ -168,6 +168,16 @@ def test_chats_become_legal_at_least_cost(spark):
     assert {r["action"] for r in out if r["conv_id"] == 99} == {"keep"}
 
 
+def test_chats_that_start_with_an_unknown_role_get_a_header_and_roles(spark):
+    # Conversations made up for this test.
+    roles = [["bot", "user", "assistant"], ["human", "gpt", "human", "gpt"], [None], ["bot", None, "bot"]]
+    rows = [(c, t, role, "x") for c, turns in enumerate(roles) for t, role in enumerate(turns)]
+    out = repaired_turns(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()
+    assert len(out) == len(rows) and all(r["role"] for r in out)
+    assert all(r["rendered"].startswith("<|") for r in out if r["position"] == 0)
+    assert [r["role"] for r in sorted(out) if r["conv_id"] == 1] == ["user", "assistant"] * 2
+
+
 def test_spanning_links_connect_like_all_near_pairs():
     rng = np.random.default_rng(5)
     pool = np.sort(rng.integers(1, 2**63, (6, SKETCH), dtype=np.uint64), axis=1)
