@@ -1,15 +1,16 @@
-"""Toxicity scores from two class-conditional Kneser-Ney word models.
-
-One model is learned from texts labelled toxic, the other from those labelled ordinary. A
-word's count is the number of training texts that have it, less a discount. Words with
-little evidence fall back on counts that both models share: ``BACKOFF`` further texts,
-dealt out as the word's first letters occur in either class, so an unseen form of a
-known insult still tells and an unknown word says nothing. A text's score compares its
-two log-likelihoods per word; a word whose two likelihoods differ by less than a factor
-of exp(``MARGIN``) counts as equally likely, which keeps long ordinary texts at zero.
-
-Counts live in tables of ``SLOTS`` hashed entries, so a model has one size whatever the
-corpus, while what it counts grows with the labelled texts.
+"""Toxicity scores from the words of texts labelled toxic and of those labelled ordinary.
+
+A word's evidence is the log-ratio of its likelihoods in the two classes. Its count is the
+number of training texts that have it, less a discount. Words with little evidence fall
+back on ``BACKOFF`` further texts, dealt out as the word's first letters occur in either
+class, so an unseen form of a known insult still tells and an unknown word says nothing. A
+text's score is its evidence per word; a word whose two likelihoods differ by less than a
+factor of exp(``MARGIN``) counts as equally likely, which keeps long ordinary texts at zero.
+
+Words are counted by their full hash in a table that grows with the vocabulary. Scoring
+joins the words of each text with those that carry evidence. A filter of fixed size keeps
+most other words out of that join; when it fills up the join has more rows, and the scores
+stay the same.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from recordflow.llm.graph import stored
 from recordflow.llm.words import NOT_LETTERS, blocks, hash_spans, text_bytes, word_spans
 from recordflow.sources.tables import read_table
 
-SLOTS = 1 << 19
+FILTER_SLOTS = 1 << 19
 STEM_BYTES = 6
 DISCOUNT = 0.75
 BACKOFF = 10.0
@@ -36,19 +37,19 @@ PRIOR_CURVE = (300.0, -6.0)
 
 
 class ToxicityModel(NamedTuple):
-    """Counts per slot and the curve that turns evidence per word into a probability."""
+    """Evidence (key, weight) of words and stems, the filter slots that their keys take, and
+    the curve that turns evidence per word into a probability."""
 
-    toxic: np.ndarray
-    ordinary: np.ndarray
-    stem_share: np.ndarray
-    base: float
+    evidence: DataFrame
+    slots: np.ndarray
     slope: float
     offset: float
 
 
-def _slots(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(words, stems, first): slots of all words and of their first letters; text i has
-    those from ``first[i]`` up to ``first[i + 1]``. Words are runs of letters, A-Z lower-cased."""
+def _words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(words, stems, first): keys of all words and of their first letters; text i has those
+    from ``first[i]`` up to ``first[i + 1]``. Words are runs of letters, A-Z lower-cased. A
+    stem's key has its bits inverted, so that it differs from that of the same word."""
     raw, offsets = text_bytes(texts)
     words, stems, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for start, end in blocks(raw, offsets):
@@ -56,51 +57,75 @@ def _slots(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, n
         i, j = np.searchsorted(offsets, [start, end])
         starts, ends = word_spans(block, offsets[i:j] - start, NOT_LETTERS)
         words.append(hash_spans(block, starts, ends, lower=True))
-        stems.append(hash_spans(block, starts, np.minimum(ends, starts + STEM_BYTES), lower=True))
+        stems.append(~hash_spans(block, starts, np.minimum(ends, starts + STEM_BYTES), lower=True))
         at.append(starts + start)
-    slot = np.uint64(SLOTS - 1)
-    return ((np.concatenate(words) & slot).astype(np.int64), (np.concatenate(stems) & slot).astype(np.int64),
+    return (np.concatenate(words).view(np.int64), np.concatenate(stems).view(np.int64),
             np.searchsorted(np.concatenate(at), offsets))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the training texts, and the slots of the calibration texts."""
-    counts = np.zeros((2, 2, SLOTS), dtype=np.int64)  # word or stem, label, slot
+    """For each word of a batch, the texts that have it and its occurrences, by label."""
     for batch in batches:
-        words, stems, first = _slots(batch.column("text"))
+        words, stems, first = _words(batch.column("text"))
         label = batch.column("toxic").to_numpy()
-        tuning = batch.column("tuning").to_numpy(zero_copy_only=False)
         row = np.repeat(np.arange(len(label)), np.diff(first))
-        for value in (0, 1):
-            used = ((label == value) & ~tuning)[row]
-            once = np.unique(row[used] * SLOTS + words[used]) % SLOTS
-            counts[0, value] += np.bincount(once, minlength=SLOTS)
-            counts[1, value] += np.bincount(stems[used], minlength=SLOTS)
-        for i in np.flatnonzero(tuning):
-            own = slice(first[i], first[i + 1])
-            yield _row(2, [0], [label[i]], [0], [words[own]], [stems[own]])
-    for part in (0, 1):
-        slot = np.flatnonzero(counts[part].any(axis=0))
-        for at in range(0, len(slot), 10_000):
-            some = slot[at:at + 10_000]
-            yield _row(part, some, counts[part, 1, some], counts[part, 0, some],
-                       [None] * len(some), [None] * len(some))
-
-
-def _row(part, slot, toxic, ordinary, words, stems) -> pa.RecordBatch:
-    slots = pa.list_(pa.int32())
-    return pa.record_batch({
-        "part": pa.array(np.full(len(slot), part), pa.int32()), "slot": pa.array(slot, pa.int32()),
-        "toxic": pa.array(toxic, pa.int64()), "ordinary": pa.array(ordinary, pa.int64()),
-        "words": pa.array(words, slots), "stems": pa.array(stems, slots)})
-
-
-def _evidence(model: ToxicityModel, words: np.ndarray, stems: np.ndarray) -> np.ndarray:
-    """Log-ratio of the two likelihoods of each word, drawn towards zero by the margin."""
-    share = model.stem_share[stems]
-    ratio = np.log((model.toxic[words] + BACKOFF * share)
-                   / (model.ordinary[words] + BACKOFF * (1 - share))) - model.base
-    return np.sign(ratio) * np.maximum(np.abs(ratio) - MARGIN, 0)
+        word, at, number = np.unique(words, return_index=True, return_inverse=True)
+        once = np.unique(row * len(word) + number)
+        columns = {"word": word, "stem": stems[at]}
+        for value, name in ((1, "toxic"), (0, "ordinary")):
+            texts = once[label[once // max(1, len(word))] == value] % max(1, len(word))
+            columns[name] = np.bincount(texts, minlength=len(word))
+            columns[f"{name}_uses"] = np.bincount(number[label[row] == value], minlength=len(word))
+        yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+
+
+def _evidence(counts: DataFrame) -> DataFrame:
+    """(key, weight): the evidence of each stem for words never seen, and what a known word
+    adds to that of its stem. Those without any are left out."""
+    sums = counts.agg(F.sum("toxic"), F.sum("ordinary")).first()
+    toxic, ordinary = (sums[0] or 0) + 1.0, (sums[1] or 0) + 1.0
+    prior, base = toxic / (toxic + ordinary), float(np.log(toxic / ordinary))
+    less = lambda name: F.greatest(F.col(name) - DISCOUNT, F.lit(0.0))
+
+    def drawn(ratio: Column) -> Column:
+        ratio = F.log(ratio) - base
+        return F.signum(ratio) * F.greatest(F.abs(ratio) - MARGIN, F.lit(0.0))
+
+    share = (less("toxic_uses") + BACKOFF * prior) / (less("toxic_uses") + less("ordinary_uses") + BACKOFF)
+    stems = (counts.groupBy("stem").agg(F.sum("toxic_uses").alias("toxic_uses"), F.sum("ordinary_uses").alias("ordinary_uses"))
+             .select("stem", share.alias("share"))
+             .withColumn("unseen", drawn(F.col("share") / (1 - F.col("share")))))
+    stems = stored(stems, "stem-evidence")
+    ratio = (less("toxic") + BACKOFF * F.col("share")) / (less("ordinary") + BACKOFF * (1 - F.col("share")))
+    words = counts.join(stems, "stem").select(F.col("word").alias("key"), (drawn(ratio) - F.col("unseen")).alias("weight"))
+    return stored(stems.select(F.col("stem").alias("key"), F.col("unseen").alias("weight")).union(words)
+                  .where("weight <> 0"), "word-evidence")
+
+
+def _evidence_per_word(texts: DataFrame, evidence: DataFrame, slots: np.ndarray) -> DataFrame:
+    """(id, evidence) for every row of ``texts`` (id, text), repeated ids included."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, stems, first = _words(batch.column("text"))
+            row = np.repeat(np.arange(batch.num_rows), np.diff(first))
+            keys, row = np.concatenate([words, stems]), np.concatenate([row, row])
+            passed = slots[keys & (FILTER_SLOTS - 1)]
+            key, number = np.unique(keys[passed], return_inverse=True)
+            once, times = np.unique(row[passed] * len(key) + number, return_counts=True)
+            ends = np.searchsorted(once, np.arange(batch.num_rows + 1) * len(key)).astype(np.int32)
+            yield pa.record_batch({
+                "id": batch.column("id"), "words": pa.array(np.diff(first), pa.int64()),
+                "keys": pa.ListArray.from_arrays(ends, pa.array(key[once % max(1, len(key))], pa.int64())),
+                "times": pa.ListArray.from_arrays(ends, pa.array(times, pa.int64()))})
+
+    kind = texts.schema["id"].dataType.simpleString()
+    rows = stored(texts.mapInArrow(run, f"id {kind}, words bigint, keys array<bigint>, times array<bigint>")
+                  .withColumn("row", F.monotonically_increasing_id()), "text-words")
+    sums = (rows.select("row", F.explode(F.arrays_zip("keys", "times")).alias("one"))
+            .select("row", F.col("one.keys").alias("key"), F.col("one.times").alias("times"))
+            .join(evidence, "key").groupBy("row").agg(F.sum(F.col("times") * F.col("weight")).alias("sum")))
+    return rows.select("row", "id", "words").join(sums, "row", "left").select(
+        "id", (F.coalesce("sum", F.lit(0.0)) / F.greatest("words", F.lit(1))).alias("evidence"))
 
 
 def _fit_curve(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
@@ -118,79 +143,59 @@ def _fit_curve(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", tuning: Column | None = None) -> ToxicityModel:
-    """Learn the two models from every labelled text.
+    """Learn the evidence of words from every labelled text.
 
     ``labels`` has an id and a 0/1 label; rows with another label or none are left out.
     ``tuning`` (a condition on ``id``, by default a fifth of the ids) sets texts aside from
     the counts to fit the curve of the scores. Without labels every score is low.
     """
+    aside = F.pmod(F.crc32(F.col("id").cast("string")), F.lit(5)) == 1 if tuning is None else tuning
+    aside = F.coalesce(aside, F.lit(False))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where(
         "toxic in (0, 1)")
-    aside = F.pmod(F.crc32(F.col("id").cast("string")), F.lit(5)) == 1 if tuning is None else tuning
-    found = stored(
-        texts.join(marked, "id").select("text", "toxic", F.coalesce(aside, F.lit(False)).alias("tuning"))
-        .mapInArrow(_count, "part int, slot int, toxic bigint, ordinary bigint, words array<int>, stems array<int>"),
-        "toxicity-counts")
-    # At most two rows per slot, whatever the corpus holds.
-    sums = (found.where("part < 2").groupBy("part", "slot")
-            .agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toArrow())
-    counts = np.zeros((2, 2, SLOTS))
-    part, slot = sums["part"].to_numpy(), sums["slot"].to_numpy()
-    counts[part, 1, slot], counts[part, 0, slot] = sums["toxic"].to_numpy(), sums["ordinary"].to_numpy()
-
-    kept = np.maximum(counts - DISCOUNT, 0)
-    total = counts[0].sum(axis=1) + 1.0
-    prior = total[1] / total.sum()
-    stem_share = (kept[1, 1] + BACKOFF * prior) / (kept[1].sum(axis=0) + BACKOFF)
-    model = ToxicityModel(kept[0, 1].astype(np.float32), kept[0, 0].astype(np.float32),
-                          stem_share.astype(np.float32), float(np.log(prior / (1 - prior))), *PRIOR_CURVE)
-
-    def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            means = [_evidence(model, w.values.to_numpy(), s.values.to_numpy()).sum() / max(1, len(w.values))
-                     for w, s in zip(batch.column("words"), batch.column("stems"), strict=True)]
-            yield pa.record_batch({"evidence": pa.array(means, pa.float64()), "toxic": batch.column("toxic")})
+    counts = stored(
+        texts.where(~aside).join(marked, "id").select("text", "toxic")
+        .mapInArrow(_count, "word bigint, stem bigint, toxic bigint, toxic_uses bigint, ordinary bigint, ordinary_uses bigint")
+        .groupBy("word", "stem").agg(*[F.sum(c).alias(c) for c in ("toxic", "toxic_uses", "ordinary", "ordinary_uses")]),
+        "word-counts")
+    evidence = _evidence(counts)
+    slots = np.zeros(FILTER_SLOTS, dtype=bool)
+    slots[evidence.select(F.col("key").bitwiseAND(F.lit(FILTER_SLOTS - 1)).alias("slot")).distinct()
+          .toArrow()["slot"].to_numpy()] = True
 
     # Counts per label and rounded evidence: as many rows as the evidence has steps.
-    seen = (found.where("part = 2").select("words", "stems", "toxic")
-            .mapInArrow(evidence, "evidence double, toxic bigint")
-            .groupBy(F.round("evidence", 3).alias("evidence"), "toxic").count().collect())
+    tried = texts.where(aside).join(marked, "id").select(F.col("toxic").alias("id"), "text")
+    seen = (_evidence_per_word(tried, evidence, slots)
+            .groupBy(F.round("evidence", 3).alias("evidence"), F.col("id").alias("toxic")).count().collect())
     x = np.repeat([r["evidence"] for r in seen], [r["count"] for r in seen])
     y = np.repeat([r["toxic"] for r in seen], [r["count"] for r in seen])
-    slope, offset = _fit_curve(x, y) if len(seen) else PRIOR_CURVE
-    return model._replace(slope=slope, offset=offset)
+    return ToxicityModel(evidence, slots, *(_fit_curve(x, y) if len(seen) else PRIOR_CURVE))
 
 
-def text_scores(model: ToxicityModel, texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Probability of each text to be toxic."""
-    words, stems, first = _slots(texts)
-    sums = np.concatenate([[0.0], np.cumsum(_evidence(model, words, stems), dtype=np.float64)])
-    mean = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(1, np.diff(first))
-    return 1 / (1 + np.exp(-np.clip(model.slope * mean + model.offset, -30, 30)))
+def _scores(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(id, score) for every row of ``texts`` (id, text)."""
+    power = F.greatest(F.least(model.slope * F.col("evidence") + model.offset, F.lit(30.0)), F.lit(-30.0))
+    return _evidence_per_word(texts, model.evidence, model.slots).select("id", (1 / (1 + F.exp(-power))).alias("score"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """(id, score) for every row of ``docs``, repeated ids included. A null or empty text
     has the score of a text without evidence. Other columns play no part."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array(text_scores(model, batch.column(1)))],
-                                  names=[id_col, "score"])
-
-    chosen = docs.select(F.col(id_col), F.col(text_col).cast("string"))
-    return chosen.mapInArrow(run, f"`{id_col}` {chosen.schema[0].dataType.simpleString()}, score double")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    return _scores(texts, model).withColumnRenamed("id", id_col)
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
                   limit: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text scores below ``limit``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(text_scores(model, batch.column(text_col)) < limit))
-
-    return docs.mapInArrow(run, docs.schema)
+    """The rows of ``docs``, unchanged, whose text scores below ``limit``. Rows are matched
+    by a digest of their text, so they need no id."""
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    digest = F.sha2(text.cast("binary"), 256)
+    toxic = stored(_scores(docs.select(digest.alias("id"), text.alias("text")), model)
+                   .where(F.col("score") >= limit).select(F.col("id").alias("_digest")).distinct(), "toxic-texts")
+    return docs.join(toxic, digest == F.col("_digest"), "left_anti")
 
 
 def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

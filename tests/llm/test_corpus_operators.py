@@ -3,11 +3,13 @@
 All texts, names, addresses and numbers are made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from recordflow.llm.repeated_passages import repeated_passages
 from recordflow.llm.token_counts import TokenCounter, count_tokens
 from recordflow.llm.toxicity import learn_toxicity, score_toxicity, without_toxic
 from recordflow.llm.warc import read_archives, write_archives
+from recordflow.llm.words import hashed_words
 
 SCHEMA = "doc_id long, text string, source string, id string, mark int"
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so", "ta", "vi") for b in ("bel", "dor", "fin", "gam", "hul")]
@@ -144,6 +147,18 @@ def test_toxicity_tells_held_out_texts_apart(spark):
     assert max(r[1] for r in score_toxicity(docs, learn_toxicity(docs, labels.limit(0))).collect()) < 0.5
 
 
+def test_an_insult_keeps_its_evidence_beside_a_word_of_similar_hash(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["grumbo", *("".join(w) for w in itertools.product("xyz", letters, letters, letters, letters))]
+    hashes = hashed_words(pa.array([" ".join(words)]), lower=True)[0] & np.uint64((1 << 19) - 1)
+    alike = words[1 + int(np.flatnonzero(hashes[1:] == hashes[0])[0])]
+    # Made-up texts: an invented insult in the toxic ones, its neighbour in all others.
+    docs = frame(spark, [prose(i, 60) + (" grumbo" if i % 4 == 0 else f" {alike}") for i in range(300)])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    scores = dict(score_toxicity(docs, learn_toxicity(docs, labels)).collect())
+    assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(200, 300))
+
+
 def test_archives_give_back_what_went_in(spark, scratch):
     pages = spark.createDataFrame([(i, f"http://x.test/{i} a", f"<p>{prose(i % 90, 80)}</p>", 1) for i in range(3000)]
                                   + [(3000, None, None, 1), (3001, "", "", 1)], "page_id long, url string, html string, id int")
