@@ -3,9 +3,11 @@
 A word's evidence is the log-ratio of its likelihoods in the two classes. Its count is the
 number of training texts that have it, less a discount. Words with little evidence fall
 back on ``BACKOFF`` further texts, dealt out as the word's first letters occur in either
-class, so an unseen form of a known insult still tells and an unknown word says nothing. A
-text's score is its evidence per word; a word whose two likelihoods differ by less than a
-factor of exp(``MARGIN``) counts as equally likely, which keeps long ordinary texts at zero.
+class, so an unseen form of a known insult still tells and an unknown word says nothing.
+Each word is also counted together with the one before it; such a pair falls back on the
+word alone in the same way, so an expression made of ordinary words tells too. A text's
+score is its evidence per word; a word whose two likelihoods differ by less than a factor
+of exp(``MARGIN``) counts as equally likely, which keeps long ordinary texts at zero.
 
 Words are counted by their full hash in a table that grows with the vocabulary. Scoring
 joins the words of each text with those that carry evidence. A filter of fixed size keeps
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.graph import stored
-from recordflow.llm.words import NOT_LETTERS, blocks, hash_spans, text_bytes, word_spans
+from recordflow.llm.words import NOT_LETTERS, blocks, hash_spans, mix, text_bytes, word_spans
 from recordflow.sources.tables import read_table
 
 FILTER_SLOTS = 1 << 19
@@ -37,7 +39,7 @@ PRIOR_CURVE = (300.0, -6.0)
 
 
 class ToxicityModel(NamedTuple):
-    """Evidence (key, weight) of words and stems, the filter slots that their keys take, and
+    """Evidence (key, weight) of stems, words and pairs, the filter slots that their keys take, and
     the curve that turns evidence per word into a probability."""
 
     evidence: DataFrame
@@ -63,43 +65,62 @@ def _words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, n
             np.searchsorted(np.concatenate(at), offsets))
 
 
+def _pairs(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Key of each word together with the one before it; a text's first word has none before."""
+    before = np.zeros(len(words), np.uint64)
+    before[1:] = words[:-1].view(np.uint64)
+    before[first[:-1][np.diff(first) > 0]] = 0
+    return mix(mix(before + np.uint64(1)) + words.view(np.uint64)).view(np.int64)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word of a batch, the texts that have it and its occurrences, by label."""
+    """For each word and pair of a batch, the texts that have it and its occurrences, by label,
+    and in ``shorter`` the stem or word that it falls back on."""
     for batch in batches:
         words, stems, first = _words(batch.column("text"))
         label = batch.column("toxic").to_numpy()
         row = np.repeat(np.arange(len(label)), np.diff(first))
-        word, at, number = np.unique(words, return_index=True, return_inverse=True)
-        once = np.unique(row * len(word) + number)
-        columns = {"word": word, "stem": stems[at]}
-        for value, name in ((1, "toxic"), (0, "ordinary")):
-            texts = once[label[once // max(1, len(word))] == value] % max(1, len(word))
-            columns[name] = np.bincount(texts, minlength=len(word))
-            columns[f"{name}_uses"] = np.bincount(number[label[row] == value], minlength=len(word))
-        yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+        for pair, keys, shorter in ((False, words, stems), (True, _pairs(words, first), words)):
+            key, at, number = np.unique(keys, return_index=True, return_inverse=True)
+            once = np.unique(row * len(key) + number)
+            columns = {"key": key, "shorter": shorter[at]}
+            for value, name in ((1, "toxic"), (0, "ordinary")):
+                texts = once[label[once // max(1, len(key))] == value] % max(1, len(key))
+                columns[name] = np.bincount(texts, minlength=len(key))
+                columns[f"{name}_uses"] = np.bincount(number[label[row] == value], minlength=len(key))
+            yield pa.record_batch({"pair": pa.array(np.full(len(key), pair))} | {
+                name: pa.array(values, pa.int64()) for name, values in columns.items()})
 
 
 def _evidence(counts: DataFrame) -> DataFrame:
     """(key, weight): the evidence of each stem for words never seen, and what a known word
-    adds to that of its stem. Those without any are left out."""
-    sums = counts.agg(F.sum("toxic"), F.sum("ordinary")).first()
+    adds to that of its stem, and a known pair to that of its word. Those without any are
+    left out."""
+    words, pairs = counts.where("not pair"), counts.where("pair")
+    sums = words.agg(F.sum("toxic"), F.sum("ordinary")).first()
     toxic, ordinary = (sums[0] or 0) + 1.0, (sums[1] or 0) + 1.0
     prior, base = toxic / (toxic + ordinary), float(np.log(toxic / ordinary))
     less = lambda name: F.greatest(F.col(name) - DISCOUNT, F.lit(0.0))
 
-    def drawn(ratio: Column) -> Column:
-        ratio = F.log(ratio) - base
+    def share(toxic: str, ordinary: str, before: Column) -> Column:
+        return (less(toxic) + BACKOFF * before) / (less(toxic) + less(ordinary) + BACKOFF)
+
+    def drawn(share: str) -> Column:
+        ratio = F.log(F.col(share) / (1 - F.col(share))) - base
         return F.signum(ratio) * F.greatest(F.abs(ratio) - MARGIN, F.lit(0.0))
 
-    share = (less("toxic_uses") + BACKOFF * prior) / (less("toxic_uses") + less("ordinary_uses") + BACKOFF)
-    stems = (counts.groupBy("stem").agg(F.sum("toxic_uses").alias("toxic_uses"), F.sum("ordinary_uses").alias("ordinary_uses"))
-             .select("stem", share.alias("share"))
-             .withColumn("unseen", drawn(F.col("share") / (1 - F.col("share")))))
+    def longer(found: DataFrame, known: DataFrame) -> DataFrame:
+        known = known.select(F.col("key").alias("shorter"), F.col("share").alias("before"))
+        return (found.join(known, "shorter").withColumn("share", share("toxic", "ordinary", F.col("before")))
+                .select("key", "share", (drawn("share") - drawn("before")).alias("weight")))
+
+    stems = (words.groupBy(F.col("shorter").alias("key"))
+             .agg(F.sum("toxic_uses").alias("toxic_uses"), F.sum("ordinary_uses").alias("ordinary_uses"))
+             .select("key", share("toxic_uses", "ordinary_uses", F.lit(prior)).alias("share"))
+             .select("key", "share", drawn("share").alias("weight")))
     stems = stored(stems, "stem-evidence")
-    ratio = (less("toxic") + BACKOFF * F.col("share")) / (less("ordinary") + BACKOFF * (1 - F.col("share")))
-    words = counts.join(stems, "stem").select(F.col("word").alias("key"), (drawn(ratio) - F.col("unseen")).alias("weight"))
-    return stored(stems.select(F.col("stem").alias("key"), F.col("unseen").alias("weight")).union(words)
-                  .where("weight <> 0"), "word-evidence")
+    words = stored(longer(words, stems), "word-evidence")
+    return stored(stems.union(words).union(longer(pairs, words)).where("weight <> 0").select("key", "weight"), "evidence")
 
 
 def _evidence_per_word(texts: DataFrame, evidence: DataFrame, slots: np.ndarray) -> DataFrame:
@@ -108,7 +129,7 @@ def _evidence_per_word(texts: DataFrame, evidence: DataFrame, slots: np.ndarray)
         for batch in batches:
             words, stems, first = _words(batch.column("text"))
             row = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            keys, row = np.concatenate([words, stems]), np.concatenate([row, row])
+            keys, row = np.concatenate([words, stems, _pairs(words, first)]), np.tile(row, 3)
             passed = slots[keys & (FILTER_SLOTS - 1)]
             key, number = np.unique(keys[passed], return_inverse=True)
             once, times = np.unique(row[passed] * len(key) + number, return_counts=True)
@@ -156,8 +177,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         "toxic in (0, 1)")
     counts = stored(
         texts.where(~aside).join(marked, "id").select("text", "toxic")
-        .mapInArrow(_count, "word bigint, stem bigint, toxic bigint, toxic_uses bigint, ordinary bigint, ordinary_uses bigint")
-        .groupBy("word", "stem").agg(*[F.sum(c).alias(c) for c in ("toxic", "toxic_uses", "ordinary", "ordinary_uses")]),
+        .mapInArrow(_count, "pair boolean, key bigint, shorter bigint, toxic bigint, toxic_uses bigint, ordinary bigint, ordinary_uses bigint")
+        .groupBy("pair", "key", "shorter").agg(*[F.sum(c).alias(c) for c in ("toxic", "toxic_uses", "ordinary", "ordinary_uses")]),
         "word-counts")
     evidence = _evidence(counts)
     slots = np.zeros(FILTER_SLOTS, dtype=bool)

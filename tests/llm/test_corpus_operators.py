@@ -159,6 +159,14 @@ def test_an_insult_keeps_its_evidence_beside_a_word_of_similar_hash(spark):
     assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(200, 300))
 
 
+def test_an_expression_of_ordinary_words_can_be_toxic(spark):
+    # Made-up texts: all have both words, but only toxic ones have them in this order.
+    docs = frame(spark, [prose(i, 60) + (" plain bread" if i % 4 == 0 else " bread plain") for i in range(300)])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    scores = dict(score_toxicity(docs, learn_toxicity(docs, labels)).collect())
+    assert all((scores[i] >= 0.5) == (i % 4 == 0) for i in range(200, 300))
+
+
 def test_archives_give_back_what_went_in(spark, scratch):
     pages = spark.createDataFrame([(i, f"http://x.test/{i} a", f"<p>{prose(i % 90, 80)}</p>", 1) for i in range(3000)]
                                   + [(3000, None, None, 1), (3001, "", "", 1)], "page_id long, url string, html string, id int")
