@@ -92,8 +92,9 @@ def ordered_groups(df: DataFrame, group: str, by: str, name: str | None = None,
     return collected.select(group, expanded.alias(name))
 
 
-def with_position(df: DataFrame, order: _Order, name: str = "position") -> DataFrame:
-    """Number all rows 1, 2, ... in a total ``order`` without a single-task window.
+def with_position(df: DataFrame, order: _Order, name: str = "position", kind: str = "int") -> DataFrame:
+    """Number all rows 1, 2, ... in a total ``order`` without a single-task window. ``kind``
+    is the type of the numbers; more than two billion rows need 'long'.
 
     Rows are range-partitioned and sorted; each gets its partition and its place in
     the partition from ``monotonically_increasing_id``. The numbered rows are
@@ -113,5 +114,5 @@ def with_position(df: DataFrame, order: _Order, name: str = "position") -> DataF
     bases = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     local = F.col("_rid") - F.shiftleft(F.col("_part"), 33)
     return (ranged.join(F.broadcast(bases), "_part")
-                  .withColumn(name, (F.col("_base") + local + 1).cast("int"))
+                  .withColumn(name, (F.col("_base") + local + 1).cast(kind))
                   .drop("_rid", "_part", "_base"))
