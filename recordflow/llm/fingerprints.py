@@ -49,21 +49,21 @@ def _bins(hashes: Column) -> Column:
 
 
 def _digits(bins: Column) -> Column:
-    """The lowest four bits of every bin. In texts of few shingles all tries of an empty bin can
+    """The lowest four bits of every bin as digits. In texts of few shingles all tries of an empty bin can
     fail; then the filled bin whose number hashes lowest together with the bin's lends its hash."""
     def last(i: Column) -> Column:
         filled = F.filter(bins, lambda x: x.isNotNull())
         return F.array_min(F.transform(filled, lambda x: F.struct(F.xxhash64(i, _bin(x)), x.alias("x"))))["x"]
 
     tries = lambda i: [F.get(bins, F.pmod(F.xxhash64(i, F.lit(n)), F.lit(BINS)).cast("int")) for n in range(TRIES)]
-    return F.transform(bins, lambda x, i: F.coalesce(x, *tries(i), last(i)).bitwiseAND(F.lit(15)))
+    return F.transform(bins, lambda x, i: F.hex(F.coalesce(x, *tries(i), last(i)).bitwiseAND(F.lit(15))))
 
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text: ``BINS`` hexadecimal digits, or an empty string for a null
     and for a text without words. Case plays no part. Equal texts have equal fingerprints."""
     return let(_shingle_hashes(F.coalesce(text, F.lit(""))), lambda hashes: F.when(F.size(hashes) == 0, "").otherwise(
-        let(_bins(hashes), lambda bins: F.lower(F.array_join(F.transform(_digits(bins), lambda d: F.hex(d)), "")))))
+        let(_bins(hashes), lambda bins: F.lower(F.array_join(_digits(bins), "")))))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.llm.expressions import let
 from recordflow.llm.graph import stored
 
 GROUPS = 12
@@ -45,11 +46,13 @@ def _vectors(words: list[str]) -> np.ndarray:
     return np.minimum(counts.reshape(-1, GROUPS), _MOST).astype(np.int8)
 
 
-def _with_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    places = np.int64(1) << np.arange(_BITS * (GROUPS - 1), -1, -_BITS, dtype=np.int64)
-    for batch in batches:
-        vectors = _vectors(batch.column("word").to_pylist()).astype(np.int64) @ places
-        yield pa.record_batch({"word": batch.column("word"), "n": batch.column("n"), "vector": pa.array(vectors)})
+def _vector(word: Column) -> Column:
+    """The letter counts of :func:`_vectors` in one number, that of the first group on top."""
+    group = lambda letter: F.ascii(letter) % GROUPS
+    counts = let(F.split(word, ""), lambda letters: F.transform(
+        F.sequence(F.lit(0), F.lit(GROUPS - 1)),
+        lambda g: F.least(F.size(F.filter(letters, lambda x: group(x) == g)), F.lit(_MOST))))
+    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda sum_, n: F.shiftleft(sum_, _BITS) + n)
 
 
 def _steps() -> Column:
@@ -161,7 +164,7 @@ def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_words(words: DataFrame, node_words: int = NODE_WORDS) -> DataFrame:
     """(word, near, near_n) for every two of the distinct ``words`` (word, n) that are one
     letter apart, in both directions."""
-    known = stored(words.mapInArrow(_with_vectors, "word string, n bigint, vector bigint"), "word-vectors")
+    known = stored(words.select("word", "n", _vector(F.col("word")).alias("vector")), "word-vectors")
     searchers = known.select("word", "vector", F.lit(0).cast("long").alias("node"),
                              F.lit(1).alias("surplus"), F.lit(1).alias("deficit"))
     rows = None
