@@ -7,7 +7,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordflow.session import ensure_checkpoint_dir, new_run_dir
+from recordflow.session import materialise, new_run_dir
+
+__all__ = ["materialise", "output_dir", "report_counters"]
 
 log = logging.getLogger("recordflow")
 
@@ -24,13 +26,3 @@ def report_counters(spark: SparkSession, folder: str, counters: dict) -> dict:
     (spark.createDataFrame([(json.dumps(clean, sort_keys=True),)], "value string")
           .coalesce(1).write.text(folder))
     return clean
-
-
-def materialise(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
-
-    Used for aggregated results that a job both writes and returns: the outputs and the
-    returned DataFrame then read the stored result instead of recomputing it from the
-    (much larger) input, and a lost executor does not send the job back to the input."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

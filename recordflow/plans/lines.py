@@ -18,6 +18,7 @@ from recordflow.operators.filters import (
     filter_by_age,
     filter_by_parameter,
 )
+from recordflow.operators.links import link_rank
 from recordflow.operators.ordering import ordered_groups, secondary_sort
 from recordflow.plans.common import materialise, output_dir, report_counters
 from recordflow.sources.sinks import write_partitioned, write_text
@@ -161,6 +162,13 @@ def name_target_count_job(spark: SparkSession, data_dir: str,
 
 # --- births ------------------------------------------------------------------------------
 
+def name_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(name, rank): how much each name is pointed at by names that are themselves pointed at.
+    Names are compared in lower case and repeated pairs are further links."""
+    pairs = read_table(spark, data_dir, "name_pairs", "source string, target string")
+    return link_rank(pairs.select(F.lower("source").alias("source"), F.lower("target").alias("target")), "name")
+
+
 BIRTHS_SCHEMA = "name string, day int, month string, birth_year int, city string"
 
 BIRTH_AGE_SQL = "SELECT name, birth_year FROM births WHERE 2018 - birth_year > 30"

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from recordflow.functions.text import text_line
 from recordflow.operators.aggregates import latest_per_key
 from recordflow.operators.filters import project_concat
-from recordflow.operators.joins import MAX_BROADCAST_BYTES, broadcast_join, merge_by_key, skew_join
+from recordflow.operators.joins import MAX_BROADCAST_BYTES, as_of_join, broadcast_join, merge_by_key, skew_join
 from recordflow.operators.keyed_table import KeyedTable
 from recordflow.operators.unions import union_inputs
 from recordflow.plans.common import output_dir
@@ -150,3 +150,21 @@ def current_staff_job(spark: SparkSession, data_dir: str, table: str | None = No
     write_text(current, output_dir(spark, "current_staff_lines", output),
                ["emp_id", "name", "role", "updated_at"], sort_by=["emp_id"])
     return current.orderBy("emp_id")
+
+
+GRADE_ROLE_AS_OF_SQL = """
+SELECT g.emp_id, graded_at, grade, s.role, s.updated_at AS role_since
+FROM grade_history g ASOF LEFT JOIN (
+  SELECT emp_id, updated_at, role FROM staff QUALIFY row_number() OVER (
+    PARTITION BY emp_id, updated_at ORDER BY role DESC NULLS LAST, name DESC NULLS LAST) = 1) s
+ON g.emp_id = s.emp_id AND g.graded_at >= s.updated_at
+"""
+
+
+def grade_role_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every grade ever given with the role its employee held then, and since when; both null if
+    the employee is unknown or was recorded only later."""
+    history = read_table(spark, data_dir, "grade_history", GRADES_SCHEMA)
+    versions = staff(spark, data_dir).select("emp_id", F.col("updated_at").alias("role_since"), "role", "name")
+    return (as_of_join(history, versions, "emp_id", "graded_at", "role_since")
+            .select("emp_id", "graded_at", "grade", "role", "role_since"))
