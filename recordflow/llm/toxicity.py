@@ -1,18 +1,19 @@
-"""Toxicity scores from the words of texts labelled toxic and of those labelled ordinary.
-
-A word's evidence is the log-ratio of its likelihoods in the two classes. Its count is the
-number of training texts that have it, less a discount. Words with little evidence fall
-back on ``BACKOFF`` further texts, dealt out as the word's first letters occur in either
-class, so an unseen form of a known insult still tells and an unknown word says nothing.
-Each word is also counted together with the one before it; such a pair falls back on the
-word alone in the same way, so an expression made of ordinary words tells too. A text's
-score is its evidence per word; a word whose two likelihoods differ by less than a factor
-of exp(``MARGIN``) counts as equally likely, which keeps long ordinary texts at zero.
-
-Words are counted by their full hash in a table that grows with the vocabulary. Scoring
-joins the words of each text with those that carry evidence. A filter of fixed size keeps
-most other words out of that join; when it fills up the join has more rows, and the scores
-stay the same.
+"""Toxicity scores from two Kneser-Ney models, of texts labelled toxic and of ordinary ones.
+
+Each class has a model of its words. A word's count, the number of training texts that have
+it, is lowered by ``DISCOUNT``. What that takes away is dealt out again by the word's stem,
+its first letters, and the stem's likelihood comes from continuation counts: how many
+different words of the class begin that way. Below that both classes share one model, counted
+over all texts, so a rare or unseen expression is about as likely in one as in the other.
+Two words in a row are an expression of their own that backs off to the second word.
+
+A text's score compares its log-likelihoods in the two models per word. Only words that the
+toxic model finds likelier by a factor of more than exp(``MARGIN``) count: chance differences
+between ordinary words would otherwise outweigh a few insults in a long text.
+
+Counts are kept by full hash in tables that grow with the vocabulary. Scoring joins the words
+of each text with those that carry evidence. A filter of fixed size keeps most other words
+out of that join; when it fills up the join has more rows, and the scores stay the same.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,10 @@ from recordflow.sources.tables import read_table
 
 FILTER_SLOTS = 1 << 19
 STEM_BYTES = 6
-DISCOUNT = 0.75
-BACKOFF = 10.0
-MARGIN = 2.0
+DISCOUNT = 3.0
+MARGIN = 1.5
+SLICE_BYTES = 4 << 20  # of texts that are counted at once
+BROADCAST_LABELS = 1 << 22
 # Logistic curve of the evidence per word before any text has been seen: slope and offset.
 PRIOR_CURVE = (300.0, -6.0)
 
@@ -48,6 +51,16 @@ class ToxicityModel(NamedTuple):
     offset: float
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in slices of about ``SLICE_BYTES``, so that memory depends on neither
+    the number of rows in a batch nor on how long most texts are."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(i, j - i) for i, j in zip(edges[:-1], edges[1:], strict=True) if j > i)
+
+
 def _words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(words, stems, first): keys of all words and of their first letters; text i has those
     from ``first[i]`` up to ``first[i + 1]``. Words are runs of letters, A-Z lower-cased. A
@@ -73,60 +86,106 @@ def _pairs(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(mix(before + np.uint64(1)) + words.view(np.uint64)).view(np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word and pair of a batch, the texts that have it and its occurrences, by label,
-    and in ``shorter`` the stem or word that it falls back on."""
-    for batch in batches:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each word of a slice, its stem and the toxic and the ordinary texts that have it."""
+    for batch in _slices(batches):
         words, stems, first = _words(batch.column("text"))
-        label = batch.column("toxic").to_numpy()
-        row = np.repeat(np.arange(len(label)), np.diff(first))
-        for pair, keys, shorter in ((False, words, stems), (True, _pairs(words, first), words)):
-            key, at, number = np.unique(keys, return_index=True, return_inverse=True)
-            once = np.unique(row * len(key) + number)
-            columns = {"key": key, "shorter": shorter[at]}
-            for value, name in ((1, "toxic"), (0, "ordinary")):
-                texts = once[label[once // max(1, len(key))] == value] % max(1, len(key))
-                columns[name] = np.bincount(texts, minlength=len(key))
-                columns[f"{name}_uses"] = np.bincount(number[label[row] == value], minlength=len(key))
-            yield pa.record_batch({"pair": pa.array(np.full(len(key), pair))} | {
-                name: pa.array(values, pa.int64()) for name, values in columns.items()})
-
-
-def _evidence(counts: DataFrame) -> DataFrame:
-    """(key, weight): the evidence of each stem for words never seen, and what a known word
-    adds to that of its stem, and a known pair to that of its word. Those without any are
-    left out."""
-    words, pairs = counts.where("not pair"), counts.where("pair")
-    sums = words.agg(F.sum("toxic"), F.sum("ordinary")).first()
-    toxic, ordinary = (sums[0] or 0) + 1.0, (sums[1] or 0) + 1.0
-    prior, base = toxic / (toxic + ordinary), float(np.log(toxic / ordinary))
-    less = lambda name: F.greatest(F.col(name) - DISCOUNT, F.lit(0.0))
-
-    def share(toxic: str, ordinary: str, before: Column) -> Column:
-        return (less(toxic) + BACKOFF * before) / (less(toxic) + less(ordinary) + BACKOFF)
-
-    def drawn(share: str) -> Column:
-        ratio = F.log(F.col(share) / (1 - F.col(share))) - base
-        return F.signum(ratio) * F.greatest(F.abs(ratio) - MARGIN, F.lit(0.0))
-
-    def longer(found: DataFrame, known: DataFrame) -> DataFrame:
-        known = known.select(F.col("key").alias("shorter"), F.col("share").alias("before"))
-        return (found.join(known, "shorter").withColumn("share", share("toxic", "ordinary", F.col("before")))
-                .select("key", "share", (drawn("share") - drawn("before")).alias("weight")))
-
-    stems = (words.groupBy(F.col("shorter").alias("key"))
-             .agg(F.sum("toxic_uses").alias("toxic_uses"), F.sum("ordinary_uses").alias("ordinary_uses"))
-             .select("key", share("toxic_uses", "ordinary_uses", F.lit(prior)).alias("share"))
-             .select("key", "share", drawn("share").alias("weight")))
-    stems = stored(stems, "stem-evidence")
-    words = stored(longer(words, stems), "word-evidence")
-    return stored(stems.union(words).union(longer(pairs, words)).where("weight <> 0").select("key", "weight"), "evidence")
+        yield _texts_with(words, first, batch, shorter=stems)
+
+
+def _count_pairs(slots: np.ndarray | None = None):
+    """The same for two words in a row and the second of them; with ``slots`` only for pairs in these."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            words, _, first = _words(batch.column("text"))
+            yield _texts_with(_pairs(words, first), first, batch, words, slots)
+    return run
+
+
+def _texts_with(keys: np.ndarray, first: np.ndarray, batch: pa.RecordBatch, shorter: np.ndarray,
+                slots: np.ndarray | None = None) -> pa.RecordBatch:
+    row = np.repeat(np.arange(batch.num_rows), np.diff(first))
+    if slots is not None:
+        passed = slots[keys & (FILTER_SLOTS - 1)]
+        keys, row, shorter = keys[passed], row[passed], shorter[passed]
+    key, at, number = np.unique(keys, return_index=True, return_inverse=True)
+    once = np.unique(row * len(key) + number)
+    toxic = batch.column("toxic").to_numpy()[once // max(1, len(key))] == 1
+    count = lambda which: pa.array(np.bincount(once[which] % max(1, len(key)), minlength=len(key)), pa.int64())
+    return pa.record_batch({"key": pa.array(key, pa.int64()), "shorter": pa.array(shorter[at], pa.int64()),
+                            "toxic": count(toxic), "ordinary": count(~toxic)})
+
+
+def _slots(keys: DataFrame) -> np.ndarray:
+    """The filter slots that the keys take: at most ``FILTER_SLOTS`` rows reach the driver."""
+    slots = np.zeros(FILTER_SLOTS, dtype=bool)
+    slots[keys.select(F.col("key").bitwiseAND(F.lit(FILTER_SLOTS - 1)).alias("slot")).distinct()
+          .toArrow()["slot"].to_numpy()] = True
+    return slots
+
+
+def _kept(name: str) -> Column:
+    return F.greatest(F.col(name) - DISCOUNT, F.lit(0.0))
+
+
+def _backed_off(counts: DataFrame, classes: tuple[str, str], below: tuple[Column, Column]) -> tuple[Column, Column]:
+    """The likelihood of each row in either class: its discounted share of all counts, and its part
+    (``below``) of what the discounts left."""
+    sums = counts.agg(*[F.sum(c) for c in classes], *[F.sum(_kept(c)) for c in classes]).first()
+    likely = []
+    for name, total, kept, lower in zip(classes, sums[:2], sums[2:], below, strict=True):
+        total = float(total or 0) + 1.0
+        likely.append(_kept(name) / total + (1 - (kept or 0.0) / total) * lower)
+    return likely[0], likely[1]
+
+
+def _told(toxic: Column, ordinary: Column) -> Column:
+    """How far the log-ratio of two likelihoods exceeds the margin."""
+    return F.greatest(F.log(toxic / ordinary) - MARGIN, F.lit(0.0))
+
+
+def _evidence(words: DataFrame, texts: DataFrame) -> DataFrame:
+    """(key, weight): the evidence of each stem for words never seen, what a known word adds to that
+    of its stem, and a known pair to that of its word. Those that change nothing are left out."""
+    stems = stored(words.groupBy(F.col("shorter").alias("key")).agg(
+        F.count_if(F.expr("toxic > 0")).alias("toxic"), F.count_if(F.expr("ordinary > 0")).alias("ordinary"),
+        F.count("*").alias("words"), F.sum(F.col("toxic") + F.col("ordinary") + 0.5).alias("uses")), "stem-counts")
+    base = F.col("words") / float(stems.agg(F.sum("words")).first()[0] or 1)
+    toxic, ordinary = _backed_off(stems, ("toxic", "ordinary"), (base, base))
+    stems = stored(stems.select("key", "uses", toxic.alias("t"), ordinary.alias("o"))
+                   .withColumn("weight", _told(F.col("t"), F.col("o"))), "stem-evidence")
+
+    part = (F.col("toxic") + F.col("ordinary") + 0.5) / F.col("uses")
+    toxic, ordinary = _backed_off(words, ("toxic", "ordinary"), (F.col("t") * part, F.col("o") * part))
+    words = stored(words.join(stems.withColumnsRenamed({"key": "shorter", "weight": "before"}), "shorter")
+                   .select("key", (F.col("toxic") + F.col("ordinary")).alias("uses"), toxic.alias("t"),
+                           ordinary.alias("o"), "before")
+                   .withColumn("told", _told(F.col("t"), F.col("o"))), "word-evidence")
+
+    # A pair tells more than its word only where the discount leaves some of its toxic texts. These
+    # are found first, and only they are counted in ordinary texts.
+    columns = "key bigint, shorter bigint, toxic bigint, ordinary bigint"
+    often = stored(texts.where("toxic = 1").mapInArrow(_count_pairs(), columns).groupBy("key", "shorter")
+                   .agg(F.sum("toxic").alias("toxic")).where(F.col("toxic") > DISCOUNT), "toxic-pairs")
+    seen = (texts.where("toxic = 0").mapInArrow(_count_pairs(_slots(often)), columns)
+            .groupBy("key").agg(F.sum("ordinary").alias("ordinary")))
+    pairs = stored(often.join(seen, "key", "left").fillna(0, ["ordinary"]), "pair-counts")
+    # Shares of the word's texts in either class; the word's own likelihoods fill what the discount takes.
+    both = F.col("toxic") + F.col("ordinary")
+    share = lambda name, word: (_kept(name) + DISCOUNT * F.col(word) / (F.col("t") + F.col("o"))) / F.col(f"{name}_texts")
+    sizes = texts.agg(F.count_if(F.expr("toxic = 1")), F.count_if(F.expr("toxic = 0"))).first()
+    pairs = (pairs.join(words.withColumnRenamed("key", "shorter"), "shorter").where(both > 0)
+             .withColumns({"toxic_texts": F.lit(sizes[0] + 1.0), "ordinary_texts": F.lit(sizes[1] + 1.0)})
+             .select("key", (_told(share("toxic", "t"), share("ordinary", "o")) - F.col("told")).alias("weight")))
+    return stored(stems.select("key", "weight")
+                  .union(words.select("key", F.col("told") - F.col("before")))
+                  .union(pairs.where("weight > 0")).where("weight <> 0"), "evidence")
 
 
 def _evidence_per_word(texts: DataFrame, evidence: DataFrame, slots: np.ndarray) -> DataFrame:
     """(id, evidence) for every row of ``texts`` (id, text), repeated ids included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             words, stems, first = _words(batch.column("text"))
             row = np.repeat(np.arange(batch.num_rows), np.diff(first))
             keys, row = np.concatenate([words, stems, _pairs(words, first)]), np.tile(row, 3)
@@ -173,20 +232,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     aside = F.pmod(F.crc32(F.col("id").cast("string")), F.lit(5)) == 1 if tuning is None else tuning
     aside = F.coalesce(aside, F.lit(False))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where(
-        "toxic in (0, 1)")
-    counts = stored(
-        texts.where(~aside).join(marked, "id").select("text", "toxic")
-        .mapInArrow(_count, "pair boolean, key bigint, shorter bigint, toxic bigint, toxic_uses bigint, ordinary bigint, ordinary_uses bigint")
-        .groupBy("pair", "key", "shorter").agg(*[F.sum(c).alias(c) for c in ("toxic", "toxic_uses", "ordinary", "ordinary_uses")]),
-        "word-counts")
-    evidence = _evidence(counts)
-    slots = np.zeros(FILTER_SLOTS, dtype=bool)
-    slots[evidence.select(F.col("key").bitwiseAND(F.lit(FILTER_SLOTS - 1)).alias("slot")).distinct()
-          .toArrow()["slot"].to_numpy()] = True
+    marked = stored(labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
+                    .where("toxic in (0, 1)"), "labels")
+    # Ids and labels are small beside texts: up to a number of them they go to the texts.
+    texts = texts.join(F.broadcast(marked) if marked.count() <= BROADCAST_LABELS else marked, "id")
+    taught = texts.where(~aside).select("text", "toxic")
+    words = stored(taught.mapInArrow(_count_words, "key bigint, shorter bigint, toxic bigint, ordinary bigint")
+                   .groupBy("key", "shorter").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
+                   "word-counts")
+    evidence = _evidence(words, taught)
+    slots = _slots(evidence)
 
     # Counts per label and rounded evidence: as many rows as the evidence has steps.
-    tried = texts.where(aside).join(marked, "id").select(F.col("toxic").alias("id"), "text")
+    tried = texts.where(aside).select(F.col("toxic").alias("id"), "text")
     seen = (_evidence_per_word(tried, evidence, slots)
             .groupBy(F.round("evidence", 3).alias("evidence"), F.col("id").alias("toxic")).count().collect())
     x = np.repeat([r["evidence"] for r in seen], [r["count"] for r in seen])
@@ -215,8 +273,8 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     digest = F.sha2(text.cast("binary"), 256)
     toxic = stored(_scores(docs.select(digest.alias("id"), text.alias("text")), model)
-                   .where(F.col("score") >= limit).select(F.col("id").alias("_digest")).distinct(), "toxic-texts")
-    return docs.join(toxic, digest == F.col("_digest"), "left_anti")
+                   .where(F.col("score") >= limit).select(F.col("id").alias("digest")).distinct(), "toxic-texts")
+    return docs.join(toxic, digest == toxic["digest"], "left_anti")
 
 
 def toxicity_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
