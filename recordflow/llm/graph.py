@@ -40,10 +40,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
                     .distinct())
         seen = mark
         both = links.union(links.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        # Stored, a node with very many links can be split in the join; an aggregate could not be.
+        lowest = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "lowest")
         larger = stored(both.join(lowest, "a").where("b > a")
                         .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(), "links")
-        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
+        lowest = stored(larger.groupBy("a").agg(F.min("b").alias("low")), "lowest")
         links = stored(larger.join(lowest, "a")
                        .select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
                        .where("a <> b").distinct(), "links")

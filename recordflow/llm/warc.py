@@ -118,6 +118,14 @@ def _writer(folder: str, date: str, file_bytes: int):
     return run
 
 
+def _address(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its scheme, host and whole path, as Spark's own writers would take it: a path
+    without a scheme lies on the cluster's default file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    whole = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    return f"{whole.getScheme()}://{whole.getAuthority() or ''}{whole.getPath()}"
+
+
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
                    payload_col: str = "html", revisit_bytes: int = 0,
                    file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -140,7 +148,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     refers_to = F.when(~F.col("id").eqNullSafe(F.col("response")), F.col("response").cast("string"))
     records = rows.join(responses, "digest", "left").select(
         F.col("id").cast("string").alias("id"), "url", "payload", refers_to.alias("refers_to"))
-    fs_root = folder if "://" in folder else f"file://{folder}"
+    fs_root = _address(pages.sparkSession, folder)
     store, path = fs.FileSystem.from_uri(fs_root)
     store.create_dir(path, recursive=True)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")

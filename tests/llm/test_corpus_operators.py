@@ -178,6 +178,12 @@ def test_archives_give_back_what_went_in(spark, scratch):
         assert html[int(r["id"])] == payloads[int(r["refers_to"] or r["id"])] and r["payload_bytes"] == len(html[int(r["id"])])
 
 
+def test_archives_go_to_a_folder_named_with_or_without_its_scheme(spark, scratch):
+    pages = spark.createDataFrame([(1, "http://x.test/", "<p>a</p>")], "page_id long, url string, html string")
+    for folder in (f"{scratch}/a", f"file:{scratch}/b", f"file://{scratch}/c"):
+        assert [r["payload"] for r in read_archives(write_archives(pages, folder)).collect()] == [b"<p>a</p>"]
+
+
 def test_chats_become_legal_at_least_cost(spark):
     rng = random.Random(1)
     rows = [(c, t, rng.choice(["user", "assistant", "System ", "bot", None]), f"t{t}") for c in range(40) for t in range(c % 9 + 1)]
