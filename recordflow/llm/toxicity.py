@@ -34,7 +34,7 @@ from recordflow.sources.tables import read_table
 FILTER_SLOTS = 1 << 19
 STEM_BYTES = 6
 DISCOUNT = 3.0
-MARGIN = 1.5
+MARGIN = 1.0
 SLICE_BYTES = 4 << 20  # of texts that are counted at once
 BROADCAST_LABELS = 1 << 22
 # Logistic curve of the evidence per word before any text has been seen: slope and offset.
@@ -130,13 +130,14 @@ def _kept(name: str) -> Column:
 
 def _backed_off(counts: DataFrame, classes: tuple[str, str], below: tuple[Column, Column]) -> tuple[Column, Column]:
     """The likelihood of each row in either class: its discounted share of all counts, and its part
-    (``below``) of what the discounts left."""
+    (``below``) of what the discounts left. Both classes fill up the larger of the two remainders:
+    with its own each, all rare words would seem likelier in the class with fewer texts."""
     sums = counts.agg(*[F.sum(c) for c in classes], *[F.sum(_kept(c)) for c in classes]).first()
-    likely = []
-    for name, total, kept, lower in zip(classes, sums[:2], sums[2:], below, strict=True):
-        total = float(total or 0) + 1.0
-        likely.append(_kept(name) / total + (1 - (kept or 0.0) / total) * lower)
-    return likely[0], likely[1]
+    totals = [float(total or 0) + 1.0 for total in sums[:2]]
+    left = max(1 - (kept or 0.0) / total for total, kept in zip(totals, sums[2:], strict=True))
+    toxic, ordinary = (_kept(name) / total + left * lower
+                       for name, total, lower in zip(classes, totals, below, strict=True))
+    return toxic, ordinary
 
 
 def _told(toxic: Column, ordinary: Column) -> Column:
