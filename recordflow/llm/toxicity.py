@@ -12,7 +12,7 @@ toxic model finds likelier by a factor of more than exp(``MARGIN``) count: chanc
 between ordinary words would otherwise outweigh a few insults in a long text.
 
 Counts are kept by full hash in tables that grow with the vocabulary. Scoring joins the words
-of each text with those that carry evidence. A filter of fixed size keeps most other words
+of each text with those that carry evidence. A filter of bounded size keeps most other words
 out of that join; when it fills up the join has more rows, and the scores stay the same.
 """
 
@@ -31,7 +31,7 @@ from recordflow.llm.graph import stored
 from recordflow.llm.words import NOT_LETTERS, blocks, hash_spans, mix, text_bytes, word_spans
 from recordflow.sources.tables import read_table
 
-FILTER_SLOTS = 1 << 19
+FEWEST_SLOTS, MOST_SLOTS = 1 << 19, 1 << 22
 STEM_BYTES = 6
 DISCOUNT = 3.0
 MARGIN = 1.0
@@ -106,7 +106,7 @@ def _texts_with(keys: np.ndarray, first: np.ndarray, batch: pa.RecordBatch, shor
                 slots: np.ndarray | None = None) -> pa.RecordBatch:
     row = np.repeat(np.arange(batch.num_rows), np.diff(first))
     if slots is not None:
-        passed = slots[keys & (FILTER_SLOTS - 1)]
+        passed = slots[keys & (len(slots) - 1)]
         keys, row, shorter = keys[passed], row[passed], shorter[passed]
     key, at, number = np.unique(keys, return_index=True, return_inverse=True)
     once = np.unique(row * len(key) + number)
@@ -117,9 +117,11 @@ def _texts_with(keys: np.ndarray, first: np.ndarray, batch: pa.RecordBatch, shor
 
 
 def _slots(keys: DataFrame) -> np.ndarray:
-    """The filter slots that the keys take: at most ``FILTER_SLOTS`` rows reach the driver."""
-    slots = np.zeros(FILTER_SLOTS, dtype=bool)
-    slots[keys.select(F.col("key").bitwiseAND(F.lit(FILTER_SLOTS - 1)).alias("slot")).distinct()
+    """The filter slots that the keys take, at least 128 slots per key up to ``MOST_SLOTS`` in all; no
+    more rows than slots reach the driver."""
+    size = min(MOST_SLOTS, max(FEWEST_SLOTS, 1 << (128 * keys.count()).bit_length()))
+    slots = np.zeros(size, dtype=bool)
+    slots[keys.select(F.col("key").bitwiseAND(F.lit(size - 1)).alias("slot")).distinct()
           .toArrow()["slot"].to_numpy()] = True
     return slots
 
@@ -190,7 +192,7 @@ def _evidence_per_word(texts: DataFrame, evidence: DataFrame, slots: np.ndarray)
             words, stems, first = _words(batch.column("text"))
             row = np.repeat(np.arange(batch.num_rows), np.diff(first))
             keys, row = np.concatenate([words, stems, _pairs(words, first)]), np.tile(row, 3)
-            passed = slots[keys & (FILTER_SLOTS - 1)]
+            passed = slots[keys & (len(slots) - 1)]
             key, number = np.unique(keys[passed], return_inverse=True)
             once, times = np.unique(row[passed] * len(key) + number, return_counts=True)
             ends = np.searchsorted(once, np.arange(batch.num_rows + 1) * len(key)).astype(np.int32)
