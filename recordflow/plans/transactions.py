@@ -97,12 +97,13 @@ FROM txn_details GROUP BY category
 
 
 def spend_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per category (NULL is a group): rows, rows with a valid amount, their total."""
+    """Per category (NULL is a group): rows, rows with a valid amount, their total.
+    Amounts of more than 16 digits before the point are valid but too large for the total."""
     return (txns(spark, data_dir)
-            .select("category", amount_value("amount").alias("_amount"))
+            .select("category", is_valid_amount("amount").alias("_valid"), amount_value("amount").alias("_amount"))
             .groupBy("category")
             .agg(F.count(F.lit(1)).alias("txn_count"),
-                 F.count("_amount").alias("valid_count"),
+                 F.count_if("_valid").alias("valid_count"),
                  _sum_money().alias("total")))
 
 

@@ -210,3 +210,12 @@ def test_word_count_of_a_folder(spark, scratch):
     assert text_of(f"{scratch}/out") == ["one\t1", "one\x0bx\t1", "two\t3"]
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS|already exists"):
         texts.text_folder_word_count(spark, f"{scratch}/in", f"{scratch}/out")
+
+
+def test_amounts_too_large_for_a_total_are_still_valid(spark, scratch):
+    rows = [("toys", "12345678901234567890.00"), ("toys", "1.50"), ("toys", "n/a")]
+    empty = ", ".join(f"cast(null as string) {c}" for c in ("txn_id", "txn_date", "cust_id", "product", "city", "state", "payment"))
+    (spark.createDataFrame(rows, "category string, amount string")
+     .selectExpr("*", *empty.split(", "), "cast(null as timestamp_ntz) ingested_at").write.parquet(f"{scratch}/txn_details.parquet"))
+    row = transactions.spend_by_category(spark, scratch).first()
+    assert (row["txn_count"], row["valid_count"], float(row["total"])) == (3, 2, 1.5)
