@@ -30,6 +30,12 @@ def amount_value(c: Column | str) -> Column:
     return F.when(is_valid_amount(c), _col(c).try_cast(MONEY))
 
 
+def exact_amount(c: Column | str) -> Column:
+    """The decimal(38,2) value of a valid amount with at most 30 digits before the point,
+    else NULL. Some hundred million of them can be added up exactly."""
+    return F.when(is_valid_amount(c) & ~_col(c).rlike("^-?[0-9]{31}"), _col(c).try_cast("decimal(38,2)"))
+
+
 def purchase_date(c: Column | str) -> Column:
     """The date named by MM-dd-yyyy text, or NULL when the text is malformed."""
     value = _col(c)

@@ -73,6 +73,25 @@ def sort_dedup_by_key(df: DataFrame, key: str, order_by: Sequence[str],
     return latest_per_key(df, [key], order_by, values).orderBy(key)
 
 
+def with_neighbour(df: DataFrame, key: str, at: str, values: Sequence[str], name: str,
+                   following: bool = False, unit: str = "month") -> DataFrame:
+    """Add ``name``: a struct of ``values`` from the row before each row in its key's order of
+    the time ``at`` (with ``following``: the row after it), null where there is none.
+
+    Rows are compared within a ``unit`` of time ('week', 'month', 'year'), and only the last
+    row of each unit is carried over to the next, so a key with a large share of the rows is
+    spread over tasks. A key must not hold the same time twice."""
+    later = (lambda c: F.desc(c)) if following else (lambda c: F.asc(c))
+    last = F.min_by if following else F.max_by
+    rows = df.withColumn("_unit", F.trunc(F.to_date(at), unit))
+    carried = (rows.groupBy(key, "_unit").agg(last(F.struct(*values), at).alias("_last"))
+               .withColumn("_carried", F.lag("_last").over(Window.partitionBy(key).orderBy(later("_unit"))))
+               .select(key, "_unit", "_carried"))
+    near = F.lag(F.struct(*values)).over(Window.partitionBy(key, "_unit").orderBy(later(at)))
+    return (rows.join(carried, [key, "_unit"]).withColumn(name, F.coalesce(near, "_carried"))
+            .select(*df.columns, name))
+
+
 def ordered_groups(df: DataFrame, group: str, by: str, name: str | None = None,
                    descending: bool = True) -> DataFrame:
     """Each group's ``by`` values as one array, sorted (descending by default), one

@@ -28,3 +28,24 @@ def least_squares_by(df: DataFrame, keys: Sequence[str], x: str, y: str) -> Data
     return (moments.filter(F.col("_lo") < F.col("_hi"))
                    .select(*keys, "n", slope.alias("slope"),
                            (F.col("_my") - slope * F.col("_mx")).alias("intercept")))
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per text column of ``df``: column_name, row_count, null_count, distinct_count,
+    min_value, max_value, and top_value with its top_count (ties: the smallest value).
+
+    All columns are counted in one pass. Values are counted per column before anything else, so
+    a value on most rows costs one row per task. An empty table gives counts of 0."""
+    values = (df.unpivot([], df.columns, "column_name", "value")
+              .groupBy("column_name", "value").agg(F.count("*").alias("n")))
+    present = F.col("value").isNotNull()
+    top = F.min(F.when(present, F.struct((-F.col("n")).alias("less"), "value")))
+    found = values.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(~present, F.col("n"))).alias("null_count"),
+        F.count("value").alias("distinct_count"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        top.alias("top"))
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return (names.join(found, "column_name", "left")
+            .select("column_name", "row_count", "null_count", "distinct_count", "min_value", "max_value",
+                    F.col("top.value").alias("top_value"), (-F.col("top.less")).alias("top_count"))
+            .fillna(0, ["row_count", "null_count", "distinct_count", "top_count"]))

@@ -65,6 +65,40 @@ def similar_tracks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
             .select("track", "position", F.col("other").alias("other_track"), "common", "similarity"))
 
 
+WEEKLY_TRACK_CHART_SQL = """
+WITH c AS (SELECT CAST(date_trunc('week', played_at) AS DATE) AS week, track, count(*) AS plays
+           FROM track_plays WHERE track IS NOT NULL GROUP BY 1, 2),
+charts AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY plays DESC, track) AS position
+           FROM c QUALIFY position <= 40)
+SELECT a.week, CAST(a.position AS INTEGER) AS position, a.track, CAST(any_value(a.plays) AS BIGINT) AS plays,
+       CAST(max(b.position) FILTER (WHERE b.week = a.week - 7) AS INTEGER) AS last_position,
+       CAST(min(b.position) AS INTEGER) AS best_position, CAST(count(*) AS BIGINT) AS weeks_on_chart
+FROM charts a JOIN charts b ON a.track = b.track AND b.week <= a.week GROUP BY a.week, a.position, a.track
+"""
+
+
+def weekly_charts(rows: DataFrame, size: int = 40) -> DataFrame:
+    """(week, position, track, plays, last_position, best_position, weeks_on_chart): the ``size``
+    most played tracks of every week from Monday to Sunday, ties in title order.
+
+    Only charts are looked at along a track's history, so no window holds more rows than
+    there are weeks, and later plays never change an earlier chart."""
+    counts = (rows.where("track is not null and played_at is not null")
+              .groupBy(F.trunc(F.to_date("played_at"), "week").alias("week"), "track").agg(F.count("*").alias("plays")))
+    rank = F.row_number().over(Window.partitionBy("week").orderBy(F.desc("plays"), "track"))
+    charts = counts.withColumn("position", rank).where(F.col("position") <= size)
+    weeks = Window.partitionBy("track").orderBy("week")
+    last = F.when(F.lag("week").over(weeks) == F.date_sub("week", 7), F.lag("position").over(weeks))
+    return charts.select("week", "position", "track", "plays", last.alias("last_position"),
+                         F.min("position").over(weeks).alias("best_position"),
+                         F.row_number().over(weeks).cast("long").alias("weeks_on_chart"))
+
+
+def weekly_track_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 40 most played tracks of every week, with their earlier positions."""
+    return weekly_charts(plays(spark, data_dir))
+
+
 LISTENING_SESSIONS_SQL = """
 WITH p AS (SELECT *, lag(played_at) OVER (PARTITION BY user_id ORDER BY played_at) AS before FROM track_plays),
 s AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR played_at > before + INTERVAL 30 MINUTE)

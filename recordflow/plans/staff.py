@@ -14,8 +14,9 @@ from recordflow.operators.aggregates import latest_per_key
 from recordflow.operators.filters import project_concat
 from recordflow.operators.joins import MAX_BROADCAST_BYTES, as_of_join, broadcast_join, merge_by_key, skew_join
 from recordflow.operators.keyed_table import KeyedTable
+from recordflow.operators.ordering import with_neighbour
 from recordflow.operators.unions import union_inputs
-from recordflow.plans.common import output_dir
+from recordflow.plans.common import materialise, output_dir
 from recordflow.sources.sinks import write_text
 from recordflow.sources.tables import read_table
 
@@ -152,6 +153,47 @@ def current_staff_job(spark: SparkSession, data_dir: str, table: str | None = No
     return current.orderBy("emp_id")
 
 
+STAFF_HISTORY_SQL = """
+WITH versions AS (SELECT * FROM staff WHERE emp_id IS NOT NULL QUALIFY row_number() OVER (
+  PARTITION BY emp_id, updated_at ORDER BY role DESC NULLS LAST, name DESC NULLS LAST) = 1),
+marked AS (SELECT *, lag(emp_id) OVER w IS NULL OR lag(name) OVER w IS DISTINCT FROM name
+                     OR lag(role) OVER w IS DISTINCT FROM role AS starts
+           FROM versions WINDOW w AS (PARTITION BY emp_id ORDER BY updated_at))
+SELECT emp_id, name, role, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY emp_id ORDER BY updated_at) AS valid_to
+FROM marked WHERE starts
+"""
+
+
+def periods(versions: DataFrame) -> DataFrame:
+    """(emp_id, name, role, valid_from, valid_to): the times in which neither name nor role
+    changed, from one row per employee and updated_at. The last period has no valid_to."""
+    before = with_neighbour(versions, "emp_id", "updated_at", ["name", "role"], "before")
+    same = (F.col("before").isNotNull() & F.col("before.name").eqNullSafe(F.col("name"))
+            & F.col("before.role").eqNullSafe(F.col("role")))
+    starts = materialise(before.where(~same).select("emp_id", "name", "role", F.col("updated_at").alias("valid_from")))
+    return (with_neighbour(starts, "emp_id", "valid_from", ["valid_from"], "next", following=True)
+            .select("emp_id", "name", "role", "valid_from", F.col("next.valid_from").alias("valid_to")))
+
+
+def staff_history_job(spark: SparkSession, data_dir: str, table: str | None = None,
+                      output: str | None = None) -> DataFrame:
+    """Merge staff records into the stored history and return every employee's periods, which
+    are also written to ``output``.
+
+    The table keeps one row per employee and updated_at, also those that change nothing: a
+    record that arrives late can make them the start of a period. Of rows with the same
+    time the one with the greatest role, then name, counts, so merging rows again, or in
+    another order, changes nothing."""
+    store = KeyedTable(spark, output_dir(spark, "staff_history", table), keys=["emp_id", "updated_at"],
+                       values=["role", "name"], order=["role", "name"],
+                       schema=StructType.fromDDL(STAFF_SCHEMA))
+    store.merge(staff(spark, data_dir).filter(F.col("emp_id").isNotNull()), store.next_version())
+    out = output_dir(spark, "staff_periods", output)
+    periods(store.read()).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 GRADE_ROLE_AS_OF_SQL = """
 SELECT g.emp_id, graded_at, grade, s.role, s.updated_at AS role_since
 FROM grade_history g ASOF LEFT JOIN (

@@ -129,10 +129,47 @@ def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
                 .select("file", F.explode(words("value")).alias("word"))
                 .groupBy("file", "word").agg(F.count(F.lit(1)).alias("count")))
     per_file = materialise(per_file)  # the text is split once for both uses
-    files = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files_with_word"))
+    # Stored too: Spark splits a hot word only where neither side of the join is an aggregate.
+    files = materialise(per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files_with_word")))
     return per_file.join(files, "word").select("file", "word", "count", "files_with_word")
 
 
+WORD_COLLOCATIONS_SQL = f"""
+WITH lines AS (SELECT {_WORDS} AS w FROM text_lines),
+pairs AS (SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM lines WHERE len(w) > 1),
+counts AS (SELECT p[1] AS first_word, p[2] AS second_word, count(*) AS n FROM pairs GROUP BY 1, 2)
+SELECT first_word, second_word, CAST(n AS BIGINT) AS pair_count,
+       CAST(n AS DOUBLE) * sum(n) OVER () / (CAST(sum(n) OVER (PARTITION BY first_word) AS DOUBLE)
+                                             * sum(n) OVER (PARTITION BY second_word)) AS lift
+FROM counts
+"""
+
+
+def collocations(lines: DataFrame, col: str = "value") -> DataFrame:
+    """(first_word, second_word, pair_count, lift) for words that follow each other in a line.
+    ``lift`` compares the pair's count with what chance gives: above 1 they attract each other.
+
+    The text is read once; all totals come from the counts per pair. A very common word is a
+    hot key of its join, which adaptive execution splits."""
+    neighbours = F.zip_with(F.slice("w", 1, F.greatest(F.size("w") - 1, F.lit(0))), F.slice("w", 2, F.size("w")),
+                            lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
+    pairs = materialise(lines.select(words(col).alias("w")).select(F.explode(neighbours).alias("p"))
+                        .where("p.second_word is not null")
+                        .groupBy("p.first_word", "p.second_word").agg(F.count("*").alias("pair_count")))
+    total = pairs.agg(F.sum("pair_count")).first()[0] or 0
+    first = materialise(pairs.groupBy("first_word").agg(F.sum("pair_count").alias("as_first")))
+    second = materialise(pairs.groupBy("second_word").agg(F.sum("pair_count").alias("as_second")))
+    by_chance = F.col("as_first").cast("double") * F.col("as_second")
+    return (pairs.join(first, "first_word").join(second, "second_word")
+            .select("first_word", "second_word", "pair_count",
+                    (F.col("pair_count").cast("double") * F.lit(total) / by_chance).alias("lift")))
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that follow each other in a line, and how much more often than chance."""
+    return collocations(text_lines(spark, data_dir))
+
+
 LINE_OFFSETS_SQL = """
 SELECT file, line_no,
        CAST(coalesce(sum(strlen(value) + 1) OVER (PARTITION BY file ORDER BY line_no
