@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,18 +35,20 @@ def column_profile(df: DataFrame) -> DataFrame:
     """One row per text column of ``df``: column_name, row_count, null_count, distinct_count,
     min_value, max_value, and top_value with its top_count (ties: the smallest value).
 
-    All columns are counted in one pass. Values are counted per column before anything else, so
-    a value on most rows costs one row per task. An empty table gives counts of 0."""
-    values = (df.unpivot([], df.columns, "column_name", "value")
-              .groupBy("column_name", "value").agg(F.count("*").alias("n")))
-    present = F.col("value").isNotNull()
-    top = F.min(F.when(present, F.struct((-F.col("n")).alias("less"), "value")))
-    found = values.groupBy("column_name").agg(
-        F.sum("n").alias("row_count"), F.sum(F.when(~present, F.col("n"))).alias("null_count"),
-        F.count("value").alias("distinct_count"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
-        top.alias("top"))
-    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-    return (names.join(found, "column_name", "left")
-            .select("column_name", "row_count", "null_count", "distinct_count", "min_value", "max_value",
-                    F.col("top.value").alias("top_value"), (-F.col("top.less")).alias("top_count"))
-            .fillna(0, ["row_count", "null_count", "distinct_count", "top_count"]))
+    Each column is counted on its own, so a task holds different values of one column at a time
+    and never sorts them. Values are counted before anything else, so a value on most rows costs
+    one row per task. An empty table gives counts of 0."""
+    def profile(name: str) -> DataFrame:
+        values = df.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+        present = F.col("value").isNotNull()
+        top = F.min(F.when(present, F.struct((-F.col("n")).alias("less"), "value")))
+        zero = F.lit(0).cast("long")
+        return values.agg(
+            F.coalesce(F.sum("n"), zero).alias("row_count"),
+            F.coalesce(F.sum(F.when(~present, F.col("n"))), zero).alias("null_count"),
+            F.count("value").alias("distinct_count"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+            top.alias("top")).select(
+            F.lit(name).alias("column_name"), "row_count", "null_count", "distinct_count", "min_value", "max_value",
+            F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.less"), zero).alias("top_count"))
+
+    return reduce(DataFrame.unionByName, map(profile, df.columns))

@@ -137,3 +137,9 @@ def test_profile_of_empty_null_and_tied_columns(spark):
     df = spark.createDataFrame([("b", None), ("a", None), ("", None), ("a", None), ("b", None)], "x string, y string")
     assert {tuple(r) for r in column_profile(df).collect()} == {("x", 5, 0, 3, "", "b", "a", 2), ("y", 5, 5, 0, None, None, None, 0)}
     assert {tuple(r) for r in column_profile(df.where("false")).collect()} == {(c, 0, 0, 0, None, None, None, 0) for c in "xy"}
+
+
+def test_profile_never_sorts_the_values(spark):
+    df = spark.createDataFrame([("b", "x"), (None, "y")], "x string, y string")
+    plan = column_profile(df)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" not in plan and "Expand" not in plan
