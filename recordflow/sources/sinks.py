@@ -7,9 +7,15 @@ would trim spaces, escape quotes and write "" for empty strings.)
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+import os
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import text_line
@@ -45,6 +51,49 @@ def write_delimited(df: DataFrame, path: str, cols: _Cols, sep: str = ",",
        .write.mode(mode).option("lineSep", line_sep).text(path))
 
 
+def _mounted(spark: SparkSession, path: str) -> str | None:
+    """``path`` as a plain path if it lies on a disk or mount, which every executor shares, else None."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    whole = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toUri()
+    return whole.getPath() if whole.getScheme() == "file" else None
+
+
+def _folder(key: str, value: str | None) -> str:
+    """The folder of a key's value, named as Spark names it."""
+    value = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", value or "")
+    return f"{key}={value or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def _write_groups(lines: DataFrame, keys: Sequence[str], path: str) -> None:
+    """Write each group of ``keys`` in the sorted ``lines`` as one file in a folder of its own. Spark's
+    writer starts a process for every file and folder on a disk, which takes longer than all
+    else. Everything is written beside ``path``, which appears when it is complete."""
+    if os.path.exists(path):
+        raise FileExistsError(f"{path} already exists")
+    unfinished = os.path.join(os.path.dirname(path), f"_{uuid.uuid4().hex}")
+    os.makedirs(unfinished)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        written = 0
+        for values, group in groupby(rows, key=lambda row: row[1:]):
+            folder = os.path.join(unfinished, *map(_folder, keys, values))
+            os.makedirs(folder, exist_ok=True)
+            # A task that runs twice replaces whole files by equal ones.
+            part = os.path.join(folder, f".{uuid.uuid4().hex}")
+            with open(part, "wb") as out:
+                out.writelines(f"{row[0]}\n".encode() for row in group)
+            # Numbered, because a null and an empty text share a folder.
+            os.replace(part, os.path.join(folder, f"part-{TaskContext.get().partitionId():05d}-{written}.txt"))
+            written += 1
+        yield pa.record_batch({"written": pa.array([written], pa.int64())})
+
+    lines.select("value", *[F.col(k).cast("string").alias(k) for k in keys]).mapInArrow(run, "written long").agg(
+        F.sum("written")).first()
+    open(os.path.join(unfinished, "_SUCCESS"), "wb").close()
+    os.rename(unfinished, path)
+
+
 def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str], cols: _Cols,
                       sort_by: _Cols = (), sep: str = "\t",
                       mode: str = "errorifexists", partitions: int | None = None,
@@ -56,7 +105,7 @@ def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str], cols: _
     range-partitioned on (*by, *sort_by), so a key that holds a large share of the rows is
     spread over several tasks; its folder then holds several part files whose name order is
     the sorted order. With ``small_groups`` they are partitioned on ``by`` alone and each
-    folder holds one file. There are as many tasks as the session has shuffle partitions,
+    folder holds one file, which is quick also for millions of folders. There are as many tasks as the session has shuffle partitions,
     unless ``partitions`` is given.
     """
     keys = [by] if isinstance(by, str) else list(by)
@@ -70,4 +119,8 @@ def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str], cols: _
                .sortWithinPartitions(*[F.sha2(F.col(k).cast("string"), 256) if k in free_text else F.col(k)
                                        for k in keys], *inner)
                .select(text_line(*cols, sep=sep).alias("value"), *folders))
-    lines.write.mode(mode).partitionBy(*keys).text(path)
+    mounted = _mounted(df.sparkSession, path) if small_groups and mode == "errorifexists" else None
+    if mounted:
+        _write_groups(lines, keys, mounted)
+    else:
+        lines.write.mode(mode).partitionBy(*keys).text(path)

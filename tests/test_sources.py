@@ -124,6 +124,20 @@ def test_write_partitioned_one_folder_per_key_sorted(spark, scratch):
     assert read_parts(out + "/k=2") == b"a\nb\n"
 
 
+def test_small_groups_have_one_plain_file_each(spark, scratch):
+    rows = [("a/b: 1%", 1, "x"), ("a/b: 1%", 1, "y"), ("é", 2, "\r"), (None, 3, "n"), ("", 3, "e")]
+    df = spark.createDataFrame(rows, "k string, n int, v string")
+    out = os.path.join(scratch, "small")
+    write_partitioned(df, out, ["k", "n"], ["v"], sort_by=["v"], small_groups=True)
+    got = spark.read.schema("value string, k string, n int").option("lineSep", "\n").text(out)
+    assert sorted(map(tuple, got.select("k", "n", "value").collect()), key=repr) == sorted(
+        ((k or None, n, v) for k, n, v in rows), key=repr)
+    assert read_parts(glob.glob(out + "/k=a*/n=1")[0]) == b"x\ny\n"
+    assert [len(os.listdir(d)) for d in sorted(glob.glob(out + "/*/n=[12]"))] == [1, 1]
+    with pytest.raises(FileExistsError):
+        write_partitioned(df, out, ["k", "n"], ["v"], small_groups=True)
+
+
 def test_sequence_file_round_trip(spark, scratch):
     df = spark.createDataFrame([("ram", " x,y"), ("", ""), ("b", None)], "key string, value string")
     path = os.path.join(scratch, "s.seq")
