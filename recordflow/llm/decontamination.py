@@ -2,8 +2,7 @@
 
 1. Word frequencies over all documents weight the words of the benchmark (TF-IDF).
 2. A randomised singular value decomposition of weighted passages gives each word a short
-   latent vector. It is fitted on the benchmark and on the passages of ``SAMPLE_DOCS``
-   documents, spread over the cluster; every document is searched.
+   latent vector. It is fitted on the benchmark and on the passages of all documents.
 3. Each passage of each document is compared with each item by the cosine of their latent
    vectors; pairs from ``COSINE`` on are candidates if the passage holds enough of what
    the item holds, so that a passage with one telling word isn't near every item with it.
@@ -26,7 +25,6 @@ from recordflow.llm.graph import stored
 from recordflow.llm.words import hashed_words
 from recordflow.sources.tables import read_table
 
-SAMPLE_DOCS = 4000
 DIMENSIONS = 192
 COSINE = 0.65
 LENGTH = 0.55  # of an item's vector that the passage must reach along it
@@ -39,6 +37,8 @@ _BLOCK = 8
 _WIDTHS = (2, 4, 8)  # passages of 16, 32 and 64 words
 _WORDS_AT_ONCE = 30_000  # their vectors fit the processor's cache
 _MARKS_AT_ONCE = 1 << 20
+_PASSAGES_AT_ONCE = 16
+_TERMS_AT_ONCE = 64
 _FILTER = np.uint64((1 << 20) - 1)
 
 
@@ -96,64 +96,87 @@ def _document_counts(items: _Items):
     return run
 
 
-def _passage_terms(items: _Items):
-    """(passage, term) rows of the passages of 32 words, numbered within the batch."""
+def _passage_terms(items: _Items, telling: np.ndarray):
+    """A row for each passage of 32 words that has terms, with those that are ``telling``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, first = hashed_words(batch.column("text"), lower=True)
             at, term = items.lookup(words)
+            if not len(at):
+                continue
             row = np.searchsorted(first, at, side="right") - 1
             passage = row * (1 << 32) + (at - first[row]) // 32
             cuts = np.flatnonzero(np.diff(passage)) + 1
-            yield pa.record_batch({"terms": pa.array([t.astype(np.int32) for t in np.split(term, cuts)],
-                                                     pa.list_(pa.int32()))})
+            kept = np.concatenate([[0], np.cumsum(telling[term])])
+            ends = pa.array(kept[np.concatenate([[0], cuts, [len(at)]])], pa.int32())
+            yield pa.record_batch({"terms": pa.ListArray.from_arrays(ends, pa.array(term[telling[term]], pa.int32()))})
     return run
 
 
-def _weighted(passages: list[np.ndarray], weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, term, value) of passages as TF-IDF vectors of length one."""
-    row = np.repeat(np.arange(len(passages)), [len(p) for p in passages])
-    term = np.concatenate(passages) if passages else np.zeros(0, np.int64)
-    key, times = np.unique(row.astype(np.int64) * len(weight) + term, return_counts=True)
+def _weighted(first: np.ndarray, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, term, value), sorted by row, of passages as TF-IDF vectors of length one. ``first`` has
+    the place of each passage's first term and the number of all terms."""
+    n = len(first) - 1
+    key, times = np.unique(np.repeat(np.arange(n), np.diff(first)) * len(weight) + term, return_counts=True)
     row, term = key // len(weight), key % len(weight)
     value = times * weight[term]
-    norm = np.sqrt(np.bincount(row, value * value, minlength=len(passages)))
+    norm = np.sqrt(np.bincount(row, value * value, minlength=n))
     return row, term, value / np.maximum(norm[row], 1e-12)
 
 
-def _multiply_twice(row: np.ndarray, term: np.ndarray, value: np.ndarray, n: int, basis: np.ndarray) -> np.ndarray:
-    """AᵀA times ``basis`` for the sparse passages A."""
+def _multiply_twice(row: np.ndarray, term: np.ndarray, value: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """AᵀA times ``basis`` for the sparse passages A, a few of them at a time as a small full matrix."""
     out = np.zeros_like(basis)
-    for d in range(basis.shape[1]):
-        along = np.bincount(row, value * basis[term, d], minlength=n)
-        out[:, d] = np.bincount(term, value * along[row], minlength=len(basis))
+    number = np.zeros(len(basis), dtype=np.int64)
+    ends = np.searchsorted(row, np.arange(0, row[-1] + 1 + _PASSAGES_AT_ONCE, _PASSAGES_AT_ONCE)).tolist()
+    for i, j in zip(ends[:-1], ends[1:], strict=True):
+        if i == j:
+            continue
+        terms = np.unique(term[i:j])
+        number[terms] = np.arange(len(terms))
+        part = np.zeros((_PASSAGES_AT_ONCE, len(terms)), dtype=basis.dtype)
+        part[row[i:j] % _PASSAGES_AT_ONCE, number[term[i:j]]] = value[i:j]
+        out[terms] += part.T @ (part @ basis[terms])
     return out
 
 
-def latent_words(sample: DataFrame, items: _Items, weight: np.ndarray, dimensions: int = DIMENSIONS,
+def _added(parts: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(part.as_buffer()) for part in parts.column("part"))
+    return pa.table({"at": parts.column("at").slice(0, 1), "part": pa.array([total.tobytes()], pa.binary())})
+
+
+def latent_words(passages: DataFrame, items: _Items, weight: np.ndarray, dimensions: int = DIMENSIONS,
                  rounds: int = 3, seed: int = 0) -> np.ndarray:
-    """A latent vector per benchmark word: right singular vectors of the weighted passages in
-    ``sample`` (column ``terms``) and the benchmark, by randomised subspace iteration.
+    """A latent vector per benchmark word: right singular vectors of the weighted ``passages``
+    (column ``terms``) and the benchmark, by randomised subspace iteration.
 
-    Each round multiplies the passages' matrix by the basis where the passages are; tables
-    of the size of the basis are added up."""
-    own = _weighted([np.searchsorted(items.terms, w) for w in items.words], weight)
+    Each round multiplies the passages' matrix by the basis where the passages are. There is a
+    table of the size of the basis per core, and the cluster adds them up."""
+    own = _weighted(np.cumsum([0, *map(len, items.words)]),
+                    np.searchsorted(items.terms, np.concatenate(items.words)), weight)
     # Half of the fit is the benchmark's, so that the basis spans what is searched for.
-    emphasis = max(1.0, sample.count() / len(items.words))
+    emphasis = max(1.0, passages.count() / len(items.words))
     width = min(dimensions + 8, len(weight))
     basis, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(weight), width)))
+    dealt = passages.coalesce(passages.sparkSession.sparkContext.defaultParallelism)
 
     for _ in range(rounds):
-        def partial(batches: Iterator[pa.RecordBatch], basis=basis) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(basis)
+        def partial(batches: Iterator[pa.RecordBatch], basis=basis.astype(np.float32)) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(basis.shape)
             for batch in batches:
-                passages = [t.values.to_numpy() for t in batch.column("terms")]
-                total += _multiply_twice(*_weighted(passages, weight), len(passages), basis)
-            yield pa.record_batch({"part": pa.array([total.tobytes()], pa.binary())})
-
-        product = emphasis * _multiply_twice(*own, len(items.words), basis)
-        for part in sample.mapInArrow(partial, "part binary").toLocalIterator():
-            product += np.frombuffer(part["part"]).reshape(product.shape)
+                terms = batch.column("terms")
+                first = terms.offsets.to_numpy()
+                if first[0] < first[-1]:
+                    held = terms.values.to_numpy()[first[0]:first[-1]]
+                    total += _multiply_twice(*_weighted(first - first[0], held, weight), basis)
+            for at in range(0, len(total), _TERMS_AT_ONCE):
+                yield pa.record_batch({"at": pa.array([at], pa.int32()),
+                                       "part": pa.array([total[at:at + _TERMS_AT_ONCE].tobytes()], pa.binary())})
+
+        product = emphasis * _multiply_twice(*own, basis)
+        sums = dealt.mapInArrow(partial, "at int, part binary").groupBy("at").applyInArrow(_added, "at int, part binary")
+        for at, part in zip(*(c.to_pylist() for c in sums.toArrow().columns), strict=True):
+            product[at:at + _TERMS_AT_ONCE] += np.frombuffer(part).reshape(-1, width)
         small = basis.T @ product
         values, turn = np.linalg.eigh((small + small.T) / 2)
         leading = product @ turn[:, np.argsort(values)[::-1]]
@@ -307,10 +330,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
             rare[term] = True
     weight = np.where(rare, np.maximum(weight, 1e-3), 0.0)
 
-    share = max(1, total // SAMPLE_DOCS)
-    sample = stored(texts.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).select("text")
-                    .mapInArrow(_passage_terms(items), "terms array<int>").coalesce(8), "sample-passages")
-    latent = latent_words(sample, items, weight)
+    passages = stored(texts.select("text").mapInArrow(_passage_terms(items, weight > 0), "terms array<int>"), "passages")
+    latent = latent_words(passages, items, weight)
     names = spark.createDataFrame(list(enumerate(items.ids)), f"item int, `{item_id_col}` {item_kind}")
     return (texts.mapInArrow(_search(items, latent, weight, answers),
                              f"id {kind}, item int, common_share double, cosine double, answer_found boolean")

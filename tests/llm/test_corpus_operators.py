@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from recordflow.llm import decontamination
 from recordflow.llm.chat import repaired_turns
 from recordflow.llm.decontamination import contaminated
 from recordflow.llm.mixing import mix
@@ -121,6 +122,16 @@ def test_benchmark_items_are_found_and_others_are_not(spark):
     assert contaminated(docs, items.limit(0)).count() == contaminated(docs.limit(0), items).count() == 0
 
 
+def test_latent_words_are_fitted_on_every_document(spark, monkeypatch):
+    fitted = []
+    fit = decontamination.latent_words
+    monkeypatch.setattr(decontamination, "latent_words", lambda passages, *rest: fitted.append(passages.count()) or fit(passages, *rest))
+    items = spark.createDataFrame([(1, prose(1, 30))], "item_id int, text string")
+    words = F.array(*map(F.lit, prose(1, 30).split()))
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.get(words, (F.col("id") % 30).cast("int")).alias("text"))
+    assert contaminated(docs, items).count() == 0 and fitted == [9000]
+
+
 def test_token_counts_equal_whole_encodings(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as f:
