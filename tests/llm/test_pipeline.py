@@ -5,8 +5,10 @@ All texts, insults, addresses and benchmark items are made up for the tests."""
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from recordflow.llm import decontamination
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "re", "so", "ta", "vi") for b in ("bel", "dor", "fin", "gam", "hul")]
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, copies string, _id string, "
@@ -61,6 +63,15 @@ def test_documents_with_benchmark_items_go(spark, tables):
     assert out.columns == docs.columns and kept(out) == [2, 2, 3, 4]
 
 
+def test_the_search_for_benchmark_items_learns_from_every_document(spark, tables, monkeypatch):
+    fitted = []
+    fit = decontamination.latent_words
+    monkeypatch.setattr(decontamination, "latent_words", lambda passages, *rest: fitted.append(passages.count()) or fit(passages, *rest))
+    words = F.array(*map(F.lit, ITEM.split()))
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.get(words, (F.col("id") % 16).cast("int")).alias("text"))
+    assert pipeline.drop_contaminated(spark, docs, tables).count() == fitted[0] == 9000
+
+
 def test_personal_data_is_replaced_in_place(spark, tables):
     docs = documents(spark, [(1, "write to ann@mail.test now"), (2, None), (3, ""), (4, "nothing here")])
     out = {r["doc_id"]: r for r in pipeline.redact_personal_data(spark, docs, tables).collect()}
